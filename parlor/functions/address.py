@@ -48,6 +48,15 @@ def scrub(raw: Column) -> Column:
     return F.regexp_replace(F.upper(raw), "[^A-Z0-9 #-]", "")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a Column -> Column function).
+
+    Catalyst inlines a column referenced several times into each reference; binding
+    it as the single element of a lambda keeps one evaluation per row.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _words(scrubbed: Column) -> Column:
     return F.filter(F.split(scrubbed, " "), lambda w: w != "")
 
@@ -56,12 +65,10 @@ def _empty_words(words: Column) -> Column:
     return F.slice(words, 1, 0)
 
 
-def _layout(words: Column) -> dict[str, Column]:
-    """Positions of number, street words and unit within the word array."""
+def _unit_at(words: Column) -> Column:
+    """Index of the first word after the first that opens a unit; the word count if none."""
     n = F.size(words)
-    first = F.get(words, 0)
-    has_number = F.coalesce(first.rlike("^[0-9]"), F.lit(False))
-    unit_at = F.coalesce(
+    return F.coalesce(
         F.array_min(
             F.transform(
                 words,
@@ -70,12 +77,20 @@ def _layout(words: Column) -> dict[str, Column]:
         ),
         n,
     )
+
+
+def _layout(words: Column, unit_at: Column) -> dict[str, Column]:
+    """Number, street words and unit of a word array, given the unit position."""
+    n = F.size(words)
+    first = F.get(words, 0)
+    has_number = F.coalesce(first.rlike("^[0-9]"), F.lit(False))
     street = F.slice(words, 2, F.greatest(unit_at - 1, F.lit(0)))
     unit_word = F.get(words, unit_at)
-    unit = F.when(unit_at < n, F.when(unit_word.startswith("#"), F.array(unit_word)).otherwise(
-        F.slice(words, unit_at + 1, 2)
-    )).otherwise(_empty_words(words))
-    return {"n": n, "first": first, "has_number": has_number, "street": street, "unit": unit}
+    unit = F.when(
+        unit_at < n,
+        F.when(unit_word.startswith("#"), F.array(unit_word)).otherwise(F.slice(words, unit_at + 1, 2)),
+    ).otherwise(_empty_words(words))
+    return {"first": first, "has_number": has_number, "street": street, "unit": unit}
 
 
 def _trim_directionals(street: Column) -> Column:
@@ -90,35 +105,31 @@ def _trim_directionals(street: Column) -> Column:
     return F.when(kept >= 1, F.slice(street, start, F.greatest(kept, F.lit(0)))).otherwise(street)
 
 
+def _standardize_words(words: Column, unit_at: Column) -> Column:
+    p = _layout(words, unit_at)
+    kept = let(p["street"], lambda st: F.concat(F.array(p["first"]), _trim_directionals(st), p["unit"]))
+    return F.when(p["has_number"], F.array_join(kept, " ")).otherwise(F.array_join(words, " "))
+
+
 def standardize_scrubbed(scrubbed: Column) -> Column:
     """Number, street words, unit type and unit id of a scrubbed address.
 
     Text without a leading number keeps all its words. Never null for a non-null input.
     """
-    words = _words(scrubbed)
-    parts = _layout(words)
-    kept = F.concat(F.array(parts["first"]), _trim_directionals(parts["street"]), parts["unit"])
-    return F.when(parts["has_number"], F.array_join(kept, " ")).otherwise(F.array_join(words, " "))
+    return let(_words(scrubbed), lambda w: let(_unit_at(w), lambda u: _standardize_words(w, u)))
 
 
 def clean_address(raw: Column) -> Column:
     """Standardized address of a raw address, or null when the raw address is rejected."""
-    return F.when(reject_reason(raw).isNull(), standardize_scrubbed(scrub(raw)))
+    return let(raw, lambda r: F.when(reject_reason(r).isNull(), standardize_scrubbed(scrub(r))))
 
 
-def parse_scrubbed(scrubbed: Column) -> Column:
-    """Label the parts of a scrubbed address as a struct.
+def _parse_words(words: Column, unit_at: Column) -> Column:
+    p = _layout(words, unit_at)
+    return let(p["street"], lambda st: let(p["unit"], lambda un: _parse_parts(words, p, st, un)))
 
-    Fields: address_number, pre_directional, street_name, street_suffix,
-    post_directional, unit_type, unit_id. A grammar over the word sequence
-    ``number [dir] name [suffix] [dir] [unit-type unit-id]``: the unit is split off
-    first, a leading or trailing directional is labelled only when a street word
-    remains, and the last remaining street word is the suffix when it is a known one
-    and not the only word. Text without a leading number is all street name.
-    """
-    words = _words(scrubbed)
-    p = _layout(words)
-    street = p["street"]
+
+def _parse_parts(words: Column, p: dict, street: Column, unit: Column) -> Column:
     m = F.size(street)
     d_first = (m >= 2) & F.coalesce(F.get(street, 0).isin(DIRECTIONALS), F.lit(False))
     d_last = (m - F.when(d_first, 1).otherwise(0) >= 2) & F.coalesce(
@@ -130,7 +141,6 @@ def parse_scrubbed(scrubbed: Column) -> Column:
     k = F.size(core)
     has_suffix = (k >= 2) & F.coalesce(F.get(core, k - 1).isin(STREET_SUFFIXES), F.lit(False))
     name_words = F.when(has_suffix, F.slice(core, 1, F.greatest(k - 1, F.lit(0)))).otherwise(core)
-    unit = p["unit"]
     unit_is_id_only = F.coalesce(F.get(unit, 0).startswith("#"), F.lit(False))
     numbered = F.struct(
         p["first"].alias("address_number"),
@@ -154,6 +164,19 @@ def parse_scrubbed(scrubbed: Column) -> Column:
     return F.when(p["has_number"], numbered).otherwise(unnumbered)
 
 
+def parse_scrubbed(scrubbed: Column) -> Column:
+    """Label the parts of a scrubbed address as a struct.
+
+    Fields: address_number, pre_directional, street_name, street_suffix,
+    post_directional, unit_type, unit_id. A grammar over the word sequence
+    ``number [dir] name [suffix] [dir] [unit-type unit-id]``: the unit is split off
+    first, a leading or trailing directional is labelled only when a street word
+    remains, and the last remaining street word is the suffix when it is a known one
+    and not the only word. Text without a leading number is all street name.
+    """
+    return let(_words(scrubbed), lambda w: let(_unit_at(w), lambda u: _parse_words(w, u)))
+
+
 def address_type(total: Column, address: Column) -> Column:
     """'Residential' for at most one license at an address with a unit marker, else 'Commercial'."""
     marked = F.lit(False)

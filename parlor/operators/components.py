@@ -1,11 +1,15 @@
 """Connected components of rows linked by shared attribute values.
 
-Rows that share a value of any link attribute belong together, transitively. The
-rows themselves are never paired: each distinct attribute value becomes a vertex,
-a row with two attribute values contributes one edge between them, and min-label
-propagation runs over this much smaller vertex graph until no label changes. Every
-few rounds the labels are checkpointed to the shared checkpoint folder so the
-lineage stays short and a lost executor does not replay all rounds.
+Rows sharing a value of any link attribute belong together, transitively. Rows are
+never paired with each other: each distinct attribute value becomes a vertex whose
+integer id is derived from the data (twice the least row id that carries the value,
+plus the attribute's index, so ids are unique). A row with two or more values adds
+edges between them. Components of this vertex graph are found with the alternating
+large-star / small-star algorithm (Kiveris et al., 2014), which needs O(log^2 n)
+rounds of aggregate-and-join; a skewed star (one value shared by a third of the
+rows) is handled by partial aggregation and AQE skew joins. Each round's edges are
+checkpointed to the shared checkpoint folder to cut lineage and survive lost
+executors. The least vertex id of a component encodes its least row id.
 """
 
 from __future__ import annotations
@@ -15,77 +19,79 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+from parlor.session import checkpoint_root
 
 
-def _vertex(prefix: str, col: str) -> F.Column:
-    return F.when(F.col(col).isNotNull(), F.concat(F.lit(prefix), F.col(col)))
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+    least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+    return both.join(least, "u").where(F.col("v") > F.col("u")).select(
+        F.col("v").alias("a"), F.col("m").alias("b")
+    ).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    roots = least.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(roots).where(F.col("a") != F.col("b")).distinct()
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """True when no parent is itself a child: every component is one star on its least id."""
+    down = edges.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
+    children = down.select(F.col("child").alias("parent")).distinct()
+    return down.join(children, "parent", "left_semi").limit(1).count() == 0
+
+
+def component_of(edges: DataFrame) -> DataFrame:
+    """Per vertex on any edge: (vertex, component) where component is the least vertex id."""
+    checkpoint_root(edges.sparkSession)
+    current = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    while True:
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_forest_of_stars(current):
+            break
+    down = current.select(F.greatest("a", "b").alias("vertex"), F.least("a", "b").alias("component"))
+    roots = down.select(F.col("component").alias("vertex"), "component").distinct()
+    return down.unionByName(roots).distinct()
 
 
 def connected_components(rows: DataFrame, id_col: str, link_cols: list[str]) -> DataFrame:
     """Per row: ``id_col``, group_id (least id in its component) and group_size.
 
-    ``link_cols`` are non-null text columns of link values; rows with equal non-null
-    values in the same column are linked. A row with no link is its own group.
+    ``link_cols`` are text columns; rows with equal non-null values in the same column
+    are linked. ``id_col`` must be a non-negative unique integer. A row with no link
+    is its own group of one.
     """
-    spark = rows.sparkSession
-    from parlor.session import checkpoint_root
-
-    checkpoint_root(spark)
-    tagged = rows.select(
-        id_col, *[_vertex(f"{i}:", c).alias(f"_v{i}") for i, c in enumerate(link_cols)]
+    links = len(link_cols)
+    values = [
+        rows.where(F.col(c).isNotNull()).select(id_col, F.lit(i).alias("kind"), F.col(c).alias("value"))
+        for i, c in enumerate(link_cols)
+    ]
+    attach = reduce(lambda x, y: x.unionByName(y), values)
+    vertex_ids = attach.groupBy("kind", "value").agg(
+        (F.min(id_col) * links + F.col("kind")).alias("vertex")
     )
-    vcols = [f"_v{i}" for i in range(len(link_cols))]
-
-    attach = reduce(
-        lambda a, b: a.unionByName(b),
-        [tagged.select(F.col(v).alias("v"), F.col(id_col).alias("rid")).where(F.col(v).isNotNull()) for v in vcols],
+    row_vertex = attach.join(vertex_ids, ["kind", "value"]).select(id_col, "vertex")
+    per_row = row_vertex.groupBy(id_col).agg(F.collect_set("vertex").alias("vs"))
+    # Each row carries at most one value per link column, so its vertex set is bounded.
+    edges = per_row.where(F.size("vs") >= 2).select(
+        F.explode(
+            F.transform(F.slice(F.array_sort("vs"), 2, links), lambda x: F.struct(F.array_min("vs").alias("a"), x.alias("b")))
+        ).alias("e")
+    ).select("e.a", "e.b")
+    comp = component_of(edges)
+    labelled = row_vertex.join(comp, "vertex", "left").select(
+        id_col, F.coalesce("component", "vertex").alias("component")
     )
-    labels = attach.groupBy("v").agg(F.min("rid").alias("label")).checkpoint()
-
-    pairs = []
-    for i in range(len(vcols)):
-        for j in range(len(vcols)):
-            if i != j:
-                pairs.append(
-                    tagged.where(F.col(vcols[i]).isNotNull() & F.col(vcols[j]).isNotNull()).select(
-                        F.col(vcols[i]).alias("src"), F.col(vcols[j]).alias("dst")
-                    )
-                )
-    if pairs:
-        edges = reduce(lambda a, b: a.unionByName(b), pairs).distinct().checkpoint()
-        rounds = 0
-        while True:
-            reached = (
-                edges.join(labels.withColumnRenamed("v", "src"), "src")
-                .groupBy("dst")
-                .agg(F.min("label").alias("reached"))
-                .withColumnRenamed("dst", "v")
-            )
-            updated = labels.join(reached, "v", "left").select(
-                "v",
-                F.least("label", F.coalesce("reached", "label")).alias("label"),
-                (F.col("reached") < F.col("label")).alias("_changed"),
-            )
-            rounds += 1
-            updated = updated.checkpoint() if rounds % CHECKPOINT_EVERY == 0 else updated.cache()
-            changed = updated.where(F.col("_changed")).limit(1).count()
-            previous = labels
-            labels = updated.drop("_changed")
-            if previous.is_cached:
-                previous.unpersist()
-            if changed == 0:
-                break
-        labels = labels.checkpoint()
-
-    row_label = tagged
-    for v in vcols:
-        row_label = row_label.join(
-            labels.select(F.col("v").alias(v), F.col("label").alias(f"{v}_label")), v, "left"
-        )
-    grouped = row_label.select(
+    row_group = labelled.groupBy(id_col).agg(F.min("component").alias("component"))
+    grouped = rows.select(id_col).join(row_group, id_col, "left").select(
         id_col,
-        F.coalesce(*[F.col(f"{v}_label") for v in vcols], F.col(id_col)).alias("group_id"),
+        F.coalesce(F.floor(F.col("component") / links).cast("bigint"), F.col(id_col).cast("bigint")).alias("group_id"),
     )
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_id").select(id_col, "group_id", F.col("group_size").cast("bigint"))
