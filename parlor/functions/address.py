@@ -105,18 +105,45 @@ def _trim_directionals(street: Column) -> Column:
     return F.when(kept >= 1, F.slice(street, start, F.greatest(kept, F.lit(0)))).otherwise(street)
 
 
-def _standardize_words(words: Column, unit_at: Column) -> Column:
-    p = _layout(words, unit_at)
-    kept = let(p["street"], lambda st: F.concat(F.array(p["first"]), _trim_directionals(st), p["unit"]))
-    return F.when(p["has_number"], F.array_join(kept, " ")).otherwise(F.array_join(words, " "))
+_UNIT_ALT = "|".join(UNIT_WORDS)
+_DIR_ALT = "|".join(DIRECTIONALS)
+_SEP = "\u0001"
+# number, then street words (none a unit word, none starting with '#'), then an
+# optional unit (type plus one word, or a '#' word); anything after the unit is dropped.
+_LAYOUT = (
+    r"^([^ ]+)((?: (?!(?:" + _UNIT_ALT + r")(?: |$))[^ #][^ ]*)*)"
+    r"(?: ((?:" + _UNIT_ALT + r")(?: [^ ]+)?|#[^ ]*))?.*$"
+)
+# A directional right after the number and one right before the unit or end, around
+# the street words in between (each street word carries its leading space).
+_AROUND_DIRECTIONALS = r"^(?: (?:" + _DIR_ALT + r")(?= |$))?(.*?)(?: (?:" + _DIR_ALT + r"))?$"
+
+
+def _assemble(layout: Column) -> Column:
+    number = F.substring_index(layout, _SEP, 1)
+    street = F.substring_index(F.substring_index(layout, _SEP, 2), _SEP, -1)
+    unit = F.substring_index(layout, _SEP, -1)
+    inner = F.regexp_replace(street, _AROUND_DIRECTIONALS, "$1")
+    kept = F.coalesce(F.nullif(inner, F.lit("")), street)
+    return F.concat(number, kept, F.when(unit != "", F.concat(F.lit(" "), unit)).otherwise(F.lit("")))
 
 
 def standardize_scrubbed(scrubbed: Column) -> Column:
     """Number, street words, unit type and unit id of a scrubbed address.
 
-    Text without a leading number keeps all its words. Never null for a non-null input.
+    Words are the space-separated parts. With a leading number, a unit starts at the
+    first later word that is a unit type (taking the next word as its id) or begins
+    with '#' (an id alone), and words after it are dropped; a directional right after
+    the number and one right before the unit or end are dropped unless no street word
+    would remain. Text without a leading number keeps all its words. Never null for
+    a non-null input. Built from regular expressions so it runs in generated code.
     """
-    return let(_words(scrubbed), lambda w: let(_unit_at(w), lambda u: _standardize_words(w, u)))
+    words = F.trim(F.regexp_replace(scrubbed, " +", " "))
+    split = "$1" + _SEP + "$2" + _SEP + "$3"
+    return let(
+        words,
+        lambda w: F.when(w.rlike("^[0-9]"), let(F.regexp_replace(w, _LAYOUT, split), _assemble)).otherwise(w),
+    )
 
 
 def clean_address(raw: Column) -> Column:

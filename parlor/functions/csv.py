@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes lies outside quotes.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"(?s:.*)"$'
+# One field after its leading comma: a quoted run (doubled quotes inside) or plain text.
+# The record is prefixed with a comma so every field, empty ones included, is one
+# non-empty match and the scan stays linear in the line length.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def unquote(field: Column) -> Column:
     """Strip enclosing double quotes and turn a doubled quote into one."""
     inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
-    return F.when(
-        (F.length(field) >= 2) & field.rlike(_QUOTED), F.regexp_replace(inner, '""', '"')
-    ).otherwise(field)
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
 def split_record(text: Column) -> Column:
     """Fields of one CSV record (comma separator, optional double-quote enclosure)."""
-    return F.transform(F.split(text, _COMMA_OUTSIDE_QUOTES, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), unquote)
 
 
 def quote_field(value: Column) -> Column:

@@ -21,7 +21,7 @@ from parlor.functions.address import (
 from parlor.functions.classify import florida_active, florida_flags
 from parlor.operators.audit import audit_part, combine_parts
 from parlor.sources import florida as fl_source
-from parlor.sources.tables import read_table
+from parlor.sources.tables import read_table, spread
 
 FLAG_TO_COUNT = {
     "is_barber": "count_barber",
@@ -34,7 +34,7 @@ FLAG_TO_COUNT = {
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "fl_extract_lines")
+    return spread(read_table(spark, tables_dir, "fl_extract_lines"))
 
 
 # --- scans ------------------------------------------------------------------------------
@@ -93,10 +93,21 @@ def kept_licenses(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("stage") == "kept")
 
 
-def rollup(kept: DataFrame) -> DataFrame:
-    """One row per (address_clean, city, state, zip) with category sums and the address type."""
-    grouped = kept.groupBy("address_clean", "city", "state", "zip").agg(
-        *[F.sum(flag).cast("bigint").alias(count) for flag, count in FLAG_TO_COUNT.items()]
+def rollup(staged: DataFrame) -> DataFrame:
+    """One row per (address_clean, city, state, zip) of kept licenses, with category sums
+    and the address type.
+
+    Rows not kept are grouped under a null key and dropped after the aggregate, so the
+    stage test is evaluated once in the aggregation's input instead of being copied
+    into a filter pushed down to the scan. Partial aggregation folds them to one row
+    per partition before the shuffle.
+    """
+    kept = F.col("stage") == "kept"
+    keys = [F.when(kept, F.col(c)).alias(c) for c in ["address_clean", "city", "state", "zip"]]
+    grouped = (
+        staged.groupBy(kept.alias("_kept"), *keys)
+        .agg(*[F.sum(flag).cast("bigint").alias(count) for flag, count in FLAG_TO_COUNT.items()])
+        .where(F.col("_kept"))
     )
     total = sum((F.col(c) for c in profiles.FLORIDA_TOTAL_COUNTS), F.lit(0)).cast("bigint")
     return grouped.select(
@@ -110,7 +121,7 @@ def rollup(kept: DataFrame) -> DataFrame:
 
 
 def gold_from_lines(line_df: DataFrame) -> DataFrame:
-    return rollup(kept_licenses(license_stages(fl_source.parse_extract(line_df))))
+    return rollup(license_stages(fl_source.parse_extract(line_df)))
 
 
 def florida_location_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +228,7 @@ AUDIT_COLUMNS = [
 def audit(line_df: DataFrame, staged: DataFrame | None = None, gold: DataFrame | None = None) -> DataFrame:
     """One row of stage counts; raw = removed_status + removed_address + removed_locality + kept."""
     staged = staged if staged is not None else license_stages(fl_source.parse_extract(line_df))
-    gold = gold if gold is not None else rollup(kept_licenses(staged))
+    gold = gold if gold is not None else rollup(staged)
     split = fl_source.split_lines(line_df)
     stage_counts = {
         "raw_records": F.count(F.lit(1)),

@@ -23,8 +23,9 @@ from parlor.operators.first import least_point
 from parlor.plans import florida as fl_plan
 from parlor.plans import texas as tx_plan
 from parlor.profiles import KEY
+from parlor.session import materialize
 from parlor.sources.geocache import read_cache, read_replies, read_requests
-from parlor.sources.tables import table_path
+from parlor.sources.tables import spread, table_path
 
 # Hash buckets per state used to number pending keys without a global window.
 ID_BUCKETS = 64
@@ -39,7 +40,7 @@ def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replies_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_replies(spark, table_path(tables_dir, "geocode_replies"))
+    return spread(read_replies(spark, table_path(tables_dir, "geocode_replies")))
 
 
 # --- cache ------------------------------------------------------------------------------
@@ -348,8 +349,9 @@ class Exports:
     """Lazy state exports over one set of inputs, sharing gold, cache and hits."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.fl_gold = florida_gold(spark, tables_dir)
-        self.tx_gold = texas_gold(spark, tables_dir)
+        # Gold feeds both the pending keys and the exports: computed once.
+        self.fl_gold = materialize(florida_gold(spark, tables_dir))
+        self.tx_gold = materialize(texas_gold(spark, tables_dir))
         self.cache = cache_table(spark, tables_dir)
         self.hits = geocode_hits(spark, tables_dir)
         self.gold_keys = gold_for_export(self.fl_gold, self.tx_gold)

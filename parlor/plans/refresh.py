@@ -92,8 +92,8 @@ class RefreshJob:
             if raw.limit(1).count() == 0:
                 raise RuntimeError("no Florida source could be read")
             self.store.replace(fl_source.rejected_lines(lines), "florida_rejected_lines")
-            staged = fl_plan.license_stages(fl_source.parse_extract(lines))
-            gold = self.store.replace(fl_plan.rollup(fl_plan.kept_licenses(staged)), "florida_gold")
+            staged = fl_plan.license_stages(fl_source.named(raw))
+            gold = self.store.replace(fl_plan.rollup(staged), "florida_gold")
             audit = fl_plan.audit(lines, staged, gold).first().asDict()
             return {"audit": audit}
 

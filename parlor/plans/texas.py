@@ -23,9 +23,10 @@ from parlor.functions.keys import licensee_key, permit_key
 from parlor.functions.locality import city_zip
 from parlor.operators.audit import audit_part, combine_parts
 from parlor.operators.first import first_per_key
+from parlor.session import materialize
 from parlor.sources import texas as tx_source
 from parlor.sources.permits import scan_permits
-from parlor.sources.tables import read_table
+from parlor.sources.tables import read_table, spread
 
 FLAG_TO_COUNT = {
     "is_barber": "count_barber",
@@ -42,11 +43,11 @@ def _null() -> F.Column:
 
 
 def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tx_license_rows")
+    return spread(read_table(spark, tables_dir, "tx_license_rows"))
 
 
 def landed_permits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "tax_permits")
+    return spread(read_table(spark, tables_dir, "tax_permits"))
 
 
 # --- scans ------------------------------------------------------------------------------
@@ -247,7 +248,9 @@ def recover_addresses(rows: DataFrame, donors: DataFrame, lookup: DataFrame | No
 
 
 def recovered(spark: SparkSession, tables_dir: str, with_permits: bool = True) -> DataFrame:
-    rows = addressed(spark, tables_dir)
+    """All rows after recovery; the cleaned rows feed three branches, so they are
+    materialized once."""
+    rows = materialize(addressed(spark, tables_dir))
     lookup = permit_lookup(permit_scan(spark, tables_dir)) if with_permits else None
     return recover_addresses(rows, shop_donors(rows), lookup)
 

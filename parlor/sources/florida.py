@@ -34,10 +34,10 @@ NAMED_POSITIONS = {
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """line_no, source_file, line_text, fields (raw, unquoted) and field_count."""
+    """line_no, source_file, line_text, fields (unquoted, missing values null) and field_count."""
     text = F.decode(F.col("line"), ENCODING)
     split = lines.select("line_no", "source_file", text.alias("line_text")).withColumn(
-        "fields", split_record(F.col("line_text"))
+        "fields", F.transform(split_record(F.col("line_text")), missing_to_null)
     )
     return split.withColumn("field_count", F.size("fields"))
 
@@ -45,13 +45,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def positional(lines: DataFrame) -> DataFrame:
     """Lines that fit the layout as line_no, source_file and f00 to f15, missing values null."""
     split = split_lines(lines).where(F.col("field_count") <= FIELD_COUNT)
-    cols = [missing_to_null(F.get(F.col("fields"), i)).alias(f"f{i:02d}") for i in range(FIELD_COUNT)]
+    cols = [F.get(F.col("fields"), i).alias(f"f{i:02d}") for i in range(FIELD_COUNT)]
     return split.select("line_no", "source_file", *cols)
 
 
 def parse_extract(lines: DataFrame) -> DataFrame:
     """Lines that fit the layout with the named fields as text columns."""
-    raw = positional(lines)
+    return named(positional(lines))
+
+
+def named(raw: DataFrame) -> DataFrame:
+    """Named fields of the positional raw table (f00..f15)."""
     return raw.select(
         "line_no", "source_file", *[F.col(f"f{i:02d}").alias(name) for i, name in NAMED_POSITIONS.items()]
     )

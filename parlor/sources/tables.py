@@ -15,6 +15,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session's parallelism.
+
+    Per-row parsing and cleaning is CPU-bound; a landed table of one large file with
+    one row group would otherwise be parsed by a single task. A table already split
+    into enough partitions is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table, or an empty table of ``schema`` when the path is absent.
 
