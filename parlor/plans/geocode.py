@@ -457,3 +457,51 @@ def geocode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per configured state, so this window spans a handful of rows.
     everything = Window.partitionBy(F.lit(0))
     return full.withColumn("national_rows", F.sum("exported_rows").over(everything).cast("bigint"))
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ---------------------
+
+
+def _drop_zero_sql(c: str) -> str:
+    return f"CASE WHEN suffix({c}, '.0') THEN left({c}, length({c}) - 2) ELSE {c} END AS {c}"
+
+
+_NORMALIZED_CACHE = "SELECT " + ", ".join(_drop_zero_sql(c) for c in KEY) + ", lat, lon, cached_at FROM geo_cache"
+
+CACHE_KEY_NORMALIZE_SQL = _NORMALIZED_CACHE
+
+CACHE_DEDUP_SQL = f"""
+WITH n AS ({_NORMALIZED_CACHE})
+SELECT address_clean, city_clean, state, zip_clean,
+       first(lat ORDER BY lat, lon) AS lat, first(lon ORDER BY lat, lon) AS lon, count(*) AS cache_rows
+FROM n WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY address_clean, city_clean, state, zip_clean
+"""
+
+CACHE_CONFLICTING_POINTS_SQL = f"""
+WITH n AS ({_NORMALIZED_CACHE})
+SELECT address_clean, city_clean, state, zip_clean, count(*) AS cache_rows,
+       count(DISTINCT [lat, lon]) AS distinct_points, max(lat) - min(lat) AS lat_spread, max(lon) - min(lon) AS lon_spread
+FROM n WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY address_clean, city_clean, state, zip_clean
+HAVING count(DISTINCT [lat, lon]) >= 2
+"""
+
+BOUNDING_BOX_FLAGS_SQL = f"""
+WITH d AS ({CACHE_DEDUP_SQL})
+SELECT address_clean, city_clean, state, zip_clean, lat, lon,
+       CASE state
+         WHEN 'FL' THEN COALESCE(lat BETWEEN 24.3 AND 31.1 AND lon BETWEEN -87.7 AND -79.8, false)
+         WHEN 'TX' THEN COALESCE(lat BETWEEN 25.8 AND 36.5 AND lon BETWEEN -106.6 AND -93.5, false)
+       END AS in_box
+FROM d
+"""
+
+REPLY_REDELIVERY_SQL = """
+SELECT provider, count(*) AS reply_rows,
+       count(DISTINCT {'r': run_id, 'c': chunk_no, 'q': request_id, 'h': http_status, 'b': body, 't': received_at})
+         AS distinct_replies,
+       count(*) - count(DISTINCT {'r': run_id, 'c': chunk_no, 'q': request_id, 'h': http_status, 'b': body,
+                                  't': received_at}) AS duplicate_rows
+FROM geocode_replies GROUP BY provider
+"""

@@ -490,3 +490,110 @@ def business_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     nodes = rec.select("row_no", "business_name").join(resolved, "row_no", "left")
     return connected_components(nodes, "row_no", ["business_name", "location"])
+
+
+# --- reference SQL (DuckDB, tables as views under their own names) ---------------------
+
+_STRIP = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+
+SOURCE_SCAN_SQL = """
+SELECT row_no,
+       CAST(CASE source_file WHEN 'barber_schools' THEN 1 WHEN 'cosmo_schools' THEN 2
+            WHEN 'practitioners' THEN 3 WHEN 'establishments' THEN 4 WHEN 'ce_providers' THEN 5 END AS INTEGER)
+         AS source_rank,
+       source_file,
+""" + ",\n".join(f"       NULLIF({c}, '') AS {c}" for c in profiles.TEXAS_TEXT_COLUMNS) + """
+FROM tx_license_rows
+"""
+
+PERMIT_SCAN_SQL = """
+SELECT row_no, taxpayer_name, outlet_address, outlet_city, outlet_zip_code FROM tax_permits
+"""
+
+ADDRESS_CHOICE_SQL = """
+SELECT row_no,
+       COALESCE(NULLIF(business_address_line1, ''), NULLIF(mailing_address_line1, '')) AS a1,
+       COALESCE(NULLIF(business_address_line2, ''), NULLIF(mailing_address_line2, '')) AS a2,
+       COALESCE(NULLIF(business_city_state_zip, ''), NULLIF(mailing_city_state_zip, '')) AS locality
+FROM tx_license_rows
+"""
+
+LOCALITY_PARSE_SQL = """
+WITH chosen AS (
+  SELECT row_no, COALESCE(NULLIF(business_city_state_zip, ''), NULLIF(mailing_city_state_zip, '')) AS locality
+  FROM tx_license_rows)
+SELECT row_no, locality,
+       CASE WHEN regexp_matches(locality, '(.*?)\\s*,?\\s*TX\\s*(\\d{5})')
+            THEN regexp_replace(regexp_extract(locality, '(.*?)\\s*,?\\s*TX\\s*(\\d{5})', 1), '^\\s+|\\s+$', '', 'g')
+       END AS city,
+       CASE WHEN regexp_matches(locality, '(.*?)\\s*,?\\s*TX\\s*(\\d{5})')
+            THEN regexp_extract(locality, '(.*?)\\s*,?\\s*TX\\s*(\\d{5})', 2) END AS zip
+FROM chosen
+"""
+
+PERMIT_MATCH_KEYS_SQL = f"""
+SELECT 'licensee' AS side, row_no AS id, upper({_STRIP.format("replace(name, ',', '')")}) AS match_key
+FROM tx_license_rows
+UNION ALL
+SELECT 'permit' AS side, row_no AS id, upper({_STRIP.format("taxpayer_name")}) AS match_key
+FROM tax_permits
+"""
+
+PERMIT_NAME_LOOKUP_SQL = f"""
+WITH keyed AS (
+  SELECT upper({_STRIP.format("taxpayer_name")}) AS match_key, row_no, outlet_address, outlet_city, outlet_zip_code
+  FROM tax_permits WHERE taxpayer_name IS NOT NULL),
+firsts AS (SELECT match_key, min(row_no) AS row_no FROM keyed GROUP BY match_key)
+SELECT k.match_key, k.row_no, k.outlet_address, k.outlet_city, k.outlet_zip_code,
+       (k.outlet_address IS NOT NULL AND NOT contains(upper(k.outlet_address), 'PO BOX')) AS usable
+FROM keyed k JOIN firsts f ON k.match_key = f.match_key AND k.row_no = f.row_no
+"""
+
+_TX_FLAGS = """
+  CAST(contains(t, 'BARBER') AND s IN ('BA', 'BT', 'TE', 'BR') AS INTEGER) AS is_barber,
+  CAST(contains(t, 'COSMO') AND s IN ('OP', 'FA', 'MA', 'HW', 'WG', 'SH', 'OR', 'MR', 'FI', 'IN', 'MI', 'WI')
+       AS INTEGER) AS is_cosmetologist,
+  CAST((contains(t, 'COSMO') OR contains(t, 'SALON') OR contains(t, 'ESTAB'))
+       AND s IN ('CS', 'MS', 'FS', 'HS', 'FM', 'WS', 'BS', 'DS') AS INTEGER) AS is_salon,
+  CAST((contains(t, 'BARBER') OR contains(t, 'SHOP'))
+       AND s IN ('CS', 'MS', 'FS', 'HS', 'FM', 'WS', 'BS', 'DS') AS INTEGER) AS is_barbershop,
+  CAST(s IN ('BC', 'VS', 'JC', 'PS') AS INTEGER) AS is_school,
+  CAST(contains(t, 'BOOTH') AS INTEGER) AS is_booth
+"""
+
+LICENSE_FLAGS_SQL = f"""
+WITH ts AS (SELECT row_no, source_file, upper(COALESCE(license_type, '')) AS t,
+                   upper(COALESCE(license_subtype, '')) AS s FROM tx_license_rows)
+SELECT row_no, {_TX_FLAGS} FROM ts
+"""
+
+UNMAPPED_TYPES_SQL = f"""
+WITH ts AS (SELECT row_no, source_file, upper(COALESCE(license_type, '')) AS t,
+                   upper(COALESCE(license_subtype, '')) AS s FROM tx_license_rows),
+flags AS (SELECT t, s, source_file, {_TX_FLAGS} FROM ts)
+SELECT t AS license_type, s AS license_subtype, count(*) AS rows, count(DISTINCT source_file) AS sources
+FROM flags
+WHERE is_barber + is_cosmetologist + is_salon + is_barbershop + is_school + is_booth = 0
+GROUP BY t, s
+"""
+
+CHAIN_OUTLET_COUNTS_SQL = f"""
+SELECT upper({_STRIP.format("taxpayer_name")}) AS match_key, count(*) AS permit_rows,
+       count(DISTINCT outlet_address) AS distinct_outlet_addresses, count(DISTINCT outlet_city) AS distinct_cities
+FROM tax_permits WHERE taxpayer_name IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+AMBIGUOUS_PERMIT_NAMES_SQL = f"""
+WITH keyed AS (
+  SELECT upper({_STRIP.format("taxpayer_name")}) AS match_key, row_no, outlet_address,
+         (outlet_address IS NOT NULL AND NOT contains(upper(outlet_address), 'PO BOX')) AS usable
+  FROM tax_permits WHERE taxpayer_name IS NOT NULL),
+firsts AS (SELECT match_key, min(row_no) AS first_row_no FROM keyed GROUP BY match_key)
+SELECT f.match_key, f.first_row_no, k.outlet_address AS first_outlet_address,
+       (SELECT count(*) FROM keyed l WHERE l.match_key = f.match_key AND l.row_no > f.first_row_no AND l.usable)
+         AS usable_later_rows
+FROM firsts f JOIN keyed k ON k.match_key = f.match_key AND k.row_no = f.first_row_no
+WHERE NOT k.usable
+  AND EXISTS (SELECT 1 FROM keyed l WHERE l.match_key = f.match_key AND l.row_no > f.first_row_no AND l.usable)
+"""
