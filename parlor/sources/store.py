@@ -60,9 +60,8 @@ class Store:
 
     def mark_done(self, step: str, report: dict) -> None:
         payload = json.dumps(report, sort_keys=True, default=str)
-        self.spark.createDataFrame([(step, payload)], "step string, report string").write.mode(
-            "overwrite"
-        ).json(self.path(f"_steps/{step}"))
+        marker = self.spark.createDataFrame([(step, payload)], "step string, report string").coalesce(1)
+        marker.write.mode("overwrite").parquet(self.path(f"_steps/{step}"))
 
     def done(self, step: str) -> dict | None:
         rows = read_optional(self.spark, self.path(f"_steps/{step}"), "step string, report string").collect()
