@@ -19,9 +19,13 @@ def dense_ids(df: DataFrame, group: str, order: list[str], buckets: int, id_col:
     ``order`` must identify a row within its group (ties are broken arbitrarily).
     """
     bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    within = Window.partitionBy(group, "_bucket").orderBy(*order)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within) - 1)
-    sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    cell = Window.partitionBy(group, "_bucket")
+    numbered = bucketed.withColumns(
+        {"_rn": F.row_number().over(cell.orderBy(*order)) - 1, "_n": F.count(F.lit(1)).over(cell)}
+    )
+    # Bucket sizes come from the numbered rows themselves, so both branches share one
+    # shuffle and the input is computed once.
+    sizes = numbered.groupBy(group, "_bucket").agg(F.max("_n").alias("_n"))
     running = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).select(
         group, "_bucket", "_offset"
@@ -29,5 +33,5 @@ def dense_ids(df: DataFrame, group: str, order: list[str], buckets: int, id_col:
     return (
         numbered.join(F.broadcast(offsets), [group, "_bucket"], "inner")
         .withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_rn", "_offset")
+        .drop("_bucket", "_rn", "_n", "_offset")
     )

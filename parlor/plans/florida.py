@@ -229,14 +229,14 @@ def audit(line_df: DataFrame, staged: DataFrame | None = None, gold: DataFrame |
     """One row of stage counts; raw = removed_status + removed_address + removed_locality + kept."""
     staged = staged if staged is not None else license_stages(fl_source.parse_extract(line_df))
     gold = gold if gold is not None else rollup(staged)
-    split = fl_source.split_lines(line_df)
+    rejected = fl_source.rejected_lines(line_df)
     stage_counts = {
         "raw_records": F.count(F.lit(1)),
         **{s: F.count_if(F.col("stage") == s) for s in ["removed_status", "removed_address", "removed_locality"]},
         "kept_licenses": F.count_if(F.col("stage") == "kept"),
     }
     parts = [
-        audit_part(split, {"rejected_lines": F.count_if(F.col("field_count") > fl_source.FIELD_COUNT)}, AUDIT_COLUMNS),
+        audit_part(rejected, {"rejected_lines": F.count(F.lit(1))}, AUDIT_COLUMNS),
         audit_part(staged, stage_counts, AUDIT_COLUMNS),
         audit_part(gold, {"gold_locations": F.count(F.lit(1))}, AUDIT_COLUMNS),
     ]

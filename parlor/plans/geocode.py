@@ -129,8 +129,12 @@ def pending_geocode_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def number_requests(pending: DataFrame, chunk_size: int = profiles.BATCH_CHUNK_SIZE) -> DataFrame:
-    """Dense request ids 0..n-1 per state and consecutive chunks of ``chunk_size``."""
-    numbered = dense_ids(pending, "state", ["address_clean", "city_clean", "zip_clean"], ID_BUCKETS, "request_id")
+    """Dense request ids 0..n-1 per state and consecutive chunks of ``chunk_size``.
+
+    The pending keys are materialized first: ids must stay fixed once requests are
+    built from them, and numbering reads its input twice (rows and bucket sizes).
+    """
+    numbered = dense_ids(materialize(pending), "state", ["address_clean", "city_clean", "zip_clean"], ID_BUCKETS, "request_id")
     return numbered.withColumn("chunk_no", (F.floor(F.col("request_id") / chunk_size) + 1).cast("int"))
 
 

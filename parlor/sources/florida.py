@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlor.functions.address import let
 from parlor.functions.csv import split_record
 from parlor.functions.text import missing_to_null
 
@@ -33,20 +34,29 @@ NAMED_POSITIONS = {
 }
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """line_no, source_file, line_text, fields (unquoted, missing values null) and field_count."""
-    text = F.decode(F.col("line"), ENCODING)
-    split = lines.select("line_no", "source_file", text.alias("line_text")).withColumn(
-        "fields", F.transform(split_record(F.col("line_text")), missing_to_null)
+def _keep_parsed(lines: DataFrame, record, keep) -> DataFrame:
+    """Parse each line once into ``record(text, fields)`` and keep it when ``keep`` holds.
+
+    The record is exploded from a one-element array filtered by ``keep``, so a line
+    yields zero or one row from a single evaluation of the parse; a plain filter on
+    the parsed columns would be pushed below the parse and evaluate it twice.
+    """
+    rec = let(
+        F.decode(F.col("line"), ENCODING),
+        lambda text: let(F.transform(split_record(text), missing_to_null), lambda f: record(text, f)),
     )
-    return split.withColumn("field_count", F.size("fields"))
+    return lines.select("line_no", "source_file", F.inline(F.filter(F.array(rec), keep)))
 
 
 def positional(lines: DataFrame) -> DataFrame:
     """Lines that fit the layout as line_no, source_file and f00 to f15, missing values null."""
-    split = split_lines(lines).where(F.col("field_count") <= FIELD_COUNT)
-    cols = [F.get(F.col("fields"), i).alias(f"f{i:02d}") for i in range(FIELD_COUNT)]
-    return split.select("line_no", "source_file", *cols)
+    return _keep_parsed(
+        lines,
+        lambda text, f: F.struct(
+            F.size(f).alias("_n"), *[F.get(f, i).alias(f"f{i:02d}") for i in range(FIELD_COUNT)]
+        ),
+        lambda r: r["_n"] <= FIELD_COUNT,
+    ).drop("_n")
 
 
 def parse_extract(lines: DataFrame) -> DataFrame:
@@ -63,8 +73,8 @@ def named(raw: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Over-long lines: line_no, source_file, field_count and the decoded line text."""
-    return (
-        split_lines(lines)
-        .where(F.col("field_count") > FIELD_COUNT)
-        .select("line_no", "source_file", F.col("field_count").cast("int"), "line_text")
+    return _keep_parsed(
+        lines,
+        lambda text, f: F.struct(F.size(f).cast("int").alias("field_count"), text.alias("line_text")),
+        lambda r: r["field_count"] > FIELD_COUNT,
     )
