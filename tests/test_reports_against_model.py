@@ -285,3 +285,105 @@ def test_business_entity_groups(spark, tables):
     size = Counter(group.values())
     expected = Counter((r, g, size[g]) for r, g in group.items())
     assert_same(rows_of(texas.business_entity_groups(spark, tables), ["row_no", "group_id", "group_size"]), expected)
+
+
+def _points_after_refresh(tables):
+    refreshed, _ = model.refresh(tables)
+    extra = [dict(zip(model.KEY, k), lat=p[0], lon=p[1]) for k, p in refreshed.items()]
+    return model.cache_points(tables, extra), refreshed
+
+
+def _in_box(state, lat, lon):
+    box = {"FL": model.FL_BOX, "TX": model.TX_BOX}[state]
+    return box[0] <= lat <= box[1] and box[2] <= lon <= box[3]
+
+
+def test_export_family(spark, tables):
+    fl, tx = model.gold_keys(tables)
+    gold = fl + tx
+    points, refreshed = _points_after_refresh(tables)
+
+    cache_rows = [r for r in model.load(tables, "geo_cache") if r["lat"] is not None and r["lon"] is not None]
+    expected = Counter()
+    for g in gold:
+        k = model.norm_key(g)
+        for c in cache_rows:
+            if model.norm_key(c) == k:
+                expected[(*k, g["total_licenses"], c["lat"], c["lon"])] += 1
+    got = rows_of(geocode.attach_coordinates(spark, tables), [*model.KEY, "total_licenses", "lat", "lon"])
+    assert_same(got, expected)
+
+    out = Counter()
+    coverage = {s: [0, 0, 0] for s in ("FL", "TX")}
+    for g in gold:
+        k = model.norm_key(g)
+        c = coverage[g["state"]]
+        c[0] += 1
+        if k in points:
+            c[1] += 1
+            lat, lon = points[k]
+            if _in_box(g["state"], lat, lon):
+                c[2] += 1
+            else:
+                out[(*k, g["total_licenses"], lat, lon)] += 1
+    got = rows_of(geocode.out_of_box_gold_locations(spark, tables), [*model.KEY, "total_licenses", "lat", "lon"])
+    assert_same(got, out)
+    got = {r["state"]: (r["gold_rows"], r["with_point"], r["in_box"], r["coverage"])
+           for r in geocode.geocode_coverage_by_state(spark, tables).collect()}
+    assert got == {s: (*v, v[2] / v[0] if v[0] else None) for s, v in coverage.items()}
+
+    exports = model.exports(tables)
+    _, pending = model.refresh(tables)
+    national_rows = len(exports["FL"]) + len(exports["TX"])
+    expected_audit = {
+        s: (coverage[s][0], sum(k[2] == s for k in pending), sum(k[2] == s for k in refreshed), len(exports[s]), national_rows)
+        for s in ("FL", "TX")
+    }
+    got = {r["state"]: (r["gold_rows"], r["pending_keys"], r["new_cache_rows"], r["exported_rows"], r["national_rows"])
+           for r in geocode.geocode_audit(spark, tables).collect()}
+    assert got == expected_audit
+
+    rows = [dict(r, count_booth=0) for r in exports["FL"]] + [dict(r, count_owner=0) for r in exports["TX"]]
+    cols = ["lat", "lon", "state", "address_clean", "city_clean", "zip_clean", "address_type", "total_licenses",
+            "count_barber", "count_cosmetologist", "count_salon", "count_barbershop", "count_owner", "count_school", "count_booth"]
+    df = geocode.map_points(spark, tables)
+    assert df.columns == cols
+    assert_same(rows_of(df, cols), Counter(tuple(r[c] for c in cols) for r in rows))
+
+    grid = defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        cell = (math.floor(r["lat"] * 10) / 10, math.floor(r["lon"] * 10) / 10)
+        grid[cell][0] += 1
+        grid[cell][1] += r["total_licenses"]
+        grid[cell][2] += r["count_booth"] + r["count_owner"]
+    got = rows_of(reports.license_density_grid(spark, tables), ["cell_lat", "cell_lon", "locations", "total_licenses", "booth_and_owner"])
+    assert_same(got, Counter((*k, *v) for k, v in grid.items()))
+
+
+def test_directional_collisions(spark, tables):
+    dirs = {"N", "S", "E", "W", "NE", "NW", "SE", "SW"}
+
+    def direction(text):
+        words = [w for w in model.scrub(text).split(" ") if w]
+        return words[1] if len(words) > 1 and words[1] in dirs else ""
+
+    rows = [("FL", r["address_clean"], direction(r["raw"])) for r in _fl_kept(tables) if r["state"] == "FL"]
+    rec, donors = model.texas_recovered(tables)
+    raw_by_row = {r["row_no"]: model.join_lines(r["a1"], r["a2"]) for r in model.texas_rows(tables)}
+    donor_raw = {name: raw_by_row[v[0]] for name, v in donors.items()}
+    permits = model.permit_lookup(tables)
+    for r in model.texas_resolved(tables):
+        if r["address_source"] == "own":
+            text = raw_by_row[r["row_no"]]
+        elif r["address_source"] == "shop":
+            text = donor_raw[r["business_name"]]
+        else:
+            text = permits[r["name"].replace(",", "").strip().upper()]["outlet_address"]
+        rows.append(("TX", r["address_clean"], direction(text)))
+    per = defaultdict(lambda: [set(), 0])
+    for s, a, d in rows:
+        per[(s, a)][0].add(d)
+        per[(s, a)][1] += 1
+    expected = Counter((s, a, len(v[0]), v[1]) for (s, a), v in per.items() if len(v[0]) >= 2)
+    got = rows_of(reports.directional_merge_collisions(spark, tables), ["state", "address_clean", "directionals", "licenses"])
+    assert_same(got, expected)
