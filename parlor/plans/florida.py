@@ -58,12 +58,14 @@ def florida_raw_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- license stages ---------------------------------------------------------------------
 
 
-def license_stages(parsed: DataFrame) -> DataFrame:
+def license_stages(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each parsed license with raw address, clean address, active flag, category flags
-    and the stage at which the pipeline keeps or drops it."""
+    and the stage at which the pipeline keeps or drops it; ``carry`` names extra
+    parsed columns to keep."""
     raw = join_lines(F.col("line1"), F.col("line2"))
     flags = florida_flags(F.col("license_type"))
     staged = parsed.select(
+        *carry,
         "line_no",
         "source_file",
         "license_type",

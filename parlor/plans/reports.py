@@ -12,6 +12,7 @@ from parlor.operators.topk import top_k_per_group
 from parlor.plans import florida as fl_plan
 from parlor.plans import geocode as geo_plan
 from parlor.plans import texas as tx_plan
+from parlor.sources import florida as fl_source
 
 
 def _florida_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,3 +205,78 @@ def license_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("total_licenses").cast("bigint").alias("total_licenses"),
         F.sum(F.col("count_booth") + F.col("count_owner")).cast("bigint").alias("booth_and_owner"),
     )
+
+
+# --- further reports on the same stages ---------------------------------------------------
+
+
+def cache_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached keys with a usable point that no gold location of either state uses.
+
+    They cost storage and every cache scan but can never reach an export; a large
+    share means the cache should be compacted against the current gold tables.
+    """
+    gold = geo_plan.gold_for_export(
+        fl_plan.florida_location_rollup(spark, tables_dir), tx_plan.texas_location_rollup(spark, tables_dir)
+    )
+    cached = geo_plan.dedup_cache(geo_plan.cache_table(spark, tables_dir))
+    return cached.join(gold.select(*profiles.KEY).distinct(), profiles.KEY, "left_anti").select(
+        *profiles.KEY, "cache_rows"
+    )
+
+
+def _expiry_month(text: F.Column, pattern: str, year_at: int, month_at: int) -> F.Column:
+    """'YYYY-MM' from a fixed-layout date text, or null when it does not fit or the month is not 01-12."""
+    month = F.substring(text, month_at, 2)
+    ok = F.coalesce(text.rlike(pattern), F.lit(False)) & month.between("01", "12")
+    return F.when(ok, F.concat(F.substring(text, year_at, 4), F.lit("-"), month))
+
+
+def license_expiry_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that reach the rollups per state and expiration month, with the number
+    of locations they sit at, to see which locations face lapses soon.
+
+    Florida dates are MM/DD/YYYY (position 15), Texas dates MMDDYYYY; a date that does
+    not fit its layout falls in the null month.
+    """
+    raw = fl_source.positional(fl_plan.lines(spark, tables_dir))
+    named = raw.select(
+        "line_no", "source_file", F.col("f15").alias("expiration_date"),
+        *[F.col(f"f{i:02d}").alias(n) for i, n in fl_source.NAMED_POSITIONS.items()],
+    )
+    fl = fl_plan.kept_licenses(fl_plan.license_stages(named, carry=("expiration_date",))).select(
+        "state", "address_clean", "city", "zip",
+        _expiry_month(F.col("expiration_date"), r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", 7, 1).alias("expiry_month"),
+    )
+    tx_dates = tx_plan.landed_rows(spark, tables_dir).select("row_no", "license_expiration_date")
+    tx = tx_plan.resolve_locality(tx_plan.recovered(spark, tables_dir)).join(tx_dates, "row_no").select(
+        F.lit("TX").alias("state"), "address_clean", F.col("city_clean").alias("city"), F.col("zip_clean").alias("zip"),
+        _expiry_month(F.col("license_expiration_date"), r"^[0-9]{8}$", 5, 1).alias("expiry_month"),
+    )
+    rows = fl.unionByName(tx)
+    per_location = rows.groupBy("state", "expiry_month", "address_clean", "city", "zip").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_location.groupBy("state", "expiry_month").agg(
+        F.sum("n").cast("bigint").alias("licenses"), F.count(F.lit(1)).alias("locations")
+    )
+
+
+def texas_county_license_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that reach the Texas rollup and their locations per county.
+
+    The county is the business county when given, else the licensee's county,
+    upper-cased and stripped; rows with neither form the null county.
+    """
+    from parlor.functions.text import blank_to_null, strip
+
+    counties = tx_plan.texas_source_scan(spark, tables_dir).select(
+        "row_no", blank_to_null(F.upper(strip(F.coalesce("business_county", "county")))).alias("county")
+    )
+    resolved = tx_plan.resolve_locality(tx_plan.recovered(spark, tables_dir)).join(counties, "row_no")
+    per_location = resolved.groupBy("county", "address_clean", "city_clean", "zip_clean").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_location.groupBy("county").agg(
+        F.sum("n").cast("bigint").alias("licenses"), F.count(F.lit(1)).alias("locations")
+    )

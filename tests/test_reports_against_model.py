@@ -387,3 +387,49 @@ def test_directional_collisions(spark, tables):
     expected = Counter((s, a, len(v[0]), v[1]) for (s, a), v in per.items() if len(v[0]) >= 2)
     got = rows_of(reports.directional_merge_collisions(spark, tables), ["state", "address_clean", "directionals", "licenses"])
     assert_same(got, expected)
+
+
+def test_added_reports(spark, tables):
+    fl, tx = model.gold_keys(tables)
+    gold_keys = {model.norm_key(g) for g in fl + tx}
+    rows = Counter()
+    for r in model.load(tables, "geo_cache"):
+        if r["lat"] is not None and r["lon"] is not None:
+            rows[model.norm_key(r)] += 1
+    expected = Counter((*k, n) for k, n in rows.items() if k not in gold_keys)
+    assert_same(rows_of(reports.cache_orphan_keys(spark, tables), [*model.KEY, "cache_rows"]), expected)
+
+    expiry = {}
+    for r in model.load(tables, "fl_extract_lines"):
+        f = next(iter(__import__("csv").reader([r["line"].decode("latin-1")])))
+        expiry[r["line_no"]] = f[15] if len(f) > 15 and f[15] not in model.MISSING else None
+
+    def month(text, pattern, year_at, month_at):
+        if text is None or not re.fullmatch(pattern, text):
+            return None
+        m = text[month_at:month_at + 2]
+        return f"{text[year_at:year_at + 4]}-{m}" if "01" <= m <= "12" else None
+
+    per = defaultdict(lambda: [0, set()])
+    for r in _fl_kept(tables):
+        k = (r["state"], month(expiry[r["line_no"]], r"[0-9]{2}/[0-9]{2}/[0-9]{4}", 6, 0))
+        per[k][0] += 1
+        per[k][1].add((r["address_clean"], r["city"], r["zip"]))
+    tx_dates = {r["row_no"]: r["license_expiration_date"] for r in model.load(tables, "tx_license_rows")}
+    counties = {}
+    for r in model.load(tables, "tx_license_rows"):
+        c = r["business_county"] if r["business_county"] not in (None, "") else r["county"]
+        c = None if c in (None, "") else c.strip().upper()
+        counties[r["row_no"]] = c or None
+    by_county = defaultdict(lambda: [0, set()])
+    for r in model.texas_resolved(tables):
+        k = ("TX", month(tx_dates[r["row_no"]], r"[0-9]{8}", 4, 0))
+        loc = (r["address_clean"], r["city_clean"], r["zip_clean"])
+        per[k][0] += 1
+        per[k][1].add(loc)
+        by_county[counties[r["row_no"]]][0] += 1
+        by_county[counties[r["row_no"]]][1].add(loc)
+    got = rows_of(reports.license_expiry_by_month(spark, tables), ["state", "expiry_month", "licenses", "locations"])
+    assert_same(got, Counter((*k, v[0], len(v[1])) for k, v in per.items()))
+    got = rows_of(reports.texas_county_license_counts(spark, tables), ["county", "licenses", "locations"])
+    assert_same(got, Counter((k, v[0], len(v[1])) for k, v in by_county.items()))
