@@ -23,7 +23,6 @@ from parlor.functions.keys import licensee_key, permit_key
 from parlor.functions.locality import city_zip
 from parlor.operators.audit import audit_part, combine_parts
 from parlor.operators.first import first_per_key
-from parlor.session import materialize
 from parlor.sources import texas as tx_source
 from parlor.sources.permits import scan_permits
 from parlor.sources.tables import read_table, spread
@@ -248,9 +247,10 @@ def recover_addresses(rows: DataFrame, donors: DataFrame, lookup: DataFrame | No
 
 
 def recovered(spark: SparkSession, tables_dir: str, with_permits: bool = True) -> DataFrame:
-    """All rows after recovery; the cleaned rows feed three branches, so they are
-    materialized once."""
-    rows = materialize(addressed(spark, tables_dir))
+    """All rows after recovery. The cleaned rows feed three branches (own address,
+    missing address, donors); cleaning is cheap next to writing all rows out, so each
+    branch recomputes it from the scan. The daily job stores them once instead."""
+    rows = addressed(spark, tables_dir)
     lookup = permit_lookup(permit_scan(spark, tables_dir)) if with_permits else None
     return recover_addresses(rows, shop_donors(rows), lookup)
 
