@@ -136,7 +136,7 @@ def shop_donors(rows: DataFrame) -> DataFrame:
 
 def shop_address_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The donor per business name that lends its address to licensees without one."""
-    return shop_donors(addressed(spark, tables_dir))
+    return shop_donors(addressed(spark, tables_dir)).select("business_name", "donor_row_no", "address_clean", "city", "zip")
 
 
 def usable_outlet(address: F.Column) -> F.Column:
