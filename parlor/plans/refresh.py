@@ -112,7 +112,8 @@ class RefreshJob:
                 permits = self.spark.read.parquet(self.inputs.permits)
                 lookup = tx_plan.permit_lookup(scan_permits(permits))
                 lookup.limit(1).count()
-            except AnalysisException as err:
+            except Exception as err:
+                # An absent or corrupt permit file only disables the permit fill.
                 log.warning("permits unreadable, continuing without permit fill: %s", err)
                 permits, lookup = None, None
             rec = tx_plan.recover_addresses(cleaned, tx_plan.shop_donors(cleaned), lookup)
@@ -181,6 +182,16 @@ class RefreshJob:
 
         return self._step("national", body)
 
+    def compact_cache(self, out_name: str = "geo_cache_compacted") -> DataFrame:
+        """Write one point per key (cached points win over new hits) as a whole table.
+
+        The table is replaced, never appended, so compacting twice gives the same rows.
+        """
+        hits = geo_plan.hits_with_keys(
+            read_requests(self.spark, self.inputs.requests), read_replies(self.spark, self.inputs.replies)
+        )
+        return self.store.replace(geo_plan.merge_cache(self._cache(), hits), out_name)
+
     def run(self) -> DataFrame:
         self.florida()
         self.texas()
