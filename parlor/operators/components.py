@@ -2,8 +2,8 @@
 
 Rows sharing a value of any link attribute belong together, transitively. Rows are
 never paired with each other: each distinct attribute value becomes a vertex whose
-integer id is derived from the data (twice the least row id that carries the value,
-plus the attribute's index, so ids are unique). A row with two or more values adds
+integer id is derived from the data (the least row id that carries the value, times
+the number of link attributes, plus the attribute's index, so ids are unique). A row with two or more values adds
 edges between them. Components of this vertex graph are found with the alternating
 large-star / small-star algorithm (Kiveris et al., 2014), which needs O(log^2 n)
 rounds of aggregate-and-join; a skewed star (one value shared by a third of the
@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parlor.session import checkpoint_root
+from parlor.session import checkpoint_root, materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -68,6 +68,8 @@ def connected_components(rows: DataFrame, id_col: str, link_cols: list[str]) ->
     is its own group of one.
     """
     links = len(link_cols)
+    # The input feeds several branches and every round; materialize it once.
+    rows = materialize(rows.select(id_col, *link_cols))
     values = [
         rows.where(F.col(c).isNotNull()).select(id_col, F.lit(i).alias("kind"), F.col(c).alias("value"))
         for i, c in enumerate(link_cols)
