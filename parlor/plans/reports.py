@@ -144,8 +144,18 @@ def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def directional_merge_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean addresses that merged text differing only in a leading directional."""
-    kept = kept_rows(spark, tables_dir).where(F.col("state").isin("FL", "TX"))
+    """Clean addresses that merged text differing only in a leading directional.
+
+    Rows are those kept before each state's rollup, labelled by the extract they come
+    from (FL or TX), so a Florida row with an out-of-state address counts under FL.
+    """
+    fl = fl_plan.kept_licenses(fl_plan.stages(spark, tables_dir)).select(
+        F.lit("FL").alias("state"), "address_clean", F.col("raw_address").alias("address_text")
+    )
+    tx = tx_plan.resolve_locality(tx_plan.recovered(spark, tables_dir)).select(
+        F.lit("TX").alias("state"), "address_clean", "address_text"
+    )
+    kept = fl.unionByName(tx)
     second = F.get(F.filter(F.split(scrub(F.col("address_text")), " "), lambda w: w != ""), 1)
     direction = F.when(second.isin(DIRECTIONALS), second).otherwise(F.lit(""))
     return (

@@ -22,8 +22,10 @@ def spread(df: DataFrame) -> DataFrame:
     one row group would otherwise be parsed by a single task. A table already split
     into enough partitions is returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    return df.repartition(target) if current < target else df
 
 
 def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -367,7 +367,7 @@ def test_directional_collisions(spark, tables):
         words = [w for w in model.scrub(text).split(" ") if w]
         return words[1] if len(words) > 1 and words[1] in dirs else ""
 
-    rows = [("FL", r["address_clean"], direction(r["raw"])) for r in _fl_kept(tables) if r["state"] == "FL"]
+    rows = [("FL", r["address_clean"], direction(r["raw"])) for r in _fl_kept(tables)]
     rec, donors = model.texas_recovered(tables)
     raw_by_row = {r["row_no"]: model.join_lines(r["a1"], r["a2"]) for r in model.texas_rows(tables)}
     donor_raw = {name: raw_by_row[v[0]] for name, v in donors.items()}
