@@ -93,18 +93,6 @@ def _layout(words: Column, unit_at: Column) -> dict[str, Column]:
     return {"first": first, "has_number": has_number, "street": street, "unit": unit}
 
 
-def _trim_directionals(street: Column) -> Column:
-    """Drop a directional right after the number and right before the unit or end,
-    unless no street word would remain."""
-    m = F.size(street)
-    drop_first = (m >= 1) & F.coalesce(F.get(street, 0).isin(DIRECTIONALS), F.lit(False))
-    drop_last = (m >= 1) & F.coalesce(F.get(street, m - 1).isin(DIRECTIONALS), F.lit(False))
-    start = F.when(drop_first, 2).otherwise(1)
-    end_exclusive = F.when(drop_last, m).otherwise(m + 1)
-    kept = end_exclusive - start
-    return F.when(kept >= 1, F.slice(street, start, F.greatest(kept, F.lit(0)))).otherwise(street)
-
-
 _UNIT_ALT = "|".join(UNIT_WORDS)
 _DIR_ALT = "|".join(DIRECTIONALS)
 _SEP = "\u0001"
