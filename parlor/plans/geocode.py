@@ -350,15 +350,22 @@ def map_table(fl_export: DataFrame | None, tx_export: DataFrame | None) -> DataF
 
 
 class Exports:
-    """Lazy state exports over one set of inputs, sharing gold, cache and hits."""
+    """Lazy state exports over one set of inputs, sharing gold, cache and hits.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    A key's refreshed point depends only on whether that key is pending and answered,
+    so an export of one state needs only that state's gold; ``states`` limits the
+    work to the states asked for.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, states: tuple[str, ...] = ("FL", "TX")):
         # Gold feeds both the pending keys and the exports: computed once.
-        self.fl_gold = materialize(florida_gold(spark, tables_dir))
-        self.tx_gold = materialize(texas_gold(spark, tables_dir))
+        self.fl_gold = materialize(florida_gold(spark, tables_dir)) if "FL" in states else None
+        self.tx_gold = materialize(texas_gold(spark, tables_dir)) if "TX" in states else None
         self.cache = cache_table(spark, tables_dir)
         self.hits = geocode_hits(spark, tables_dir)
-        self.gold_keys = gold_for_export(self.fl_gold, self.tx_gold)
+        cols = KEY + ["total_licenses"]
+        parts = [export_gold(g, s).select(*cols) for g, s in ((self.fl_gold, "FL"), (self.tx_gold, "TX")) if g is not None]
+        self.gold_keys = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         self.refreshed = refresh_rows(self.gold_keys, self.cache, self.hits)
         self.points = points_after_refresh(self.cache, self.refreshed)
 
@@ -374,12 +381,12 @@ class Exports:
 
 def florida_geocoded_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Florida locations with an in-box point after the cache refresh."""
-    return Exports(spark, tables_dir).florida()
+    return Exports(spark, tables_dir, ("FL",)).florida()
 
 
 def texas_geocoded_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texas locations with an in-box point after the cache refresh."""
-    return Exports(spark, tables_dir).texas()
+    return Exports(spark, tables_dir, ("TX",)).texas()
 
 
 def national_export(spark: SparkSession, tables_dir: str) -> DataFrame:
