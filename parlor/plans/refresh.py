@@ -110,8 +110,8 @@ class RefreshJob:
             cleaned = self.store.replace(tx_plan.with_addresses(scan), "texas_cleaned")
             try:
                 permits = self.spark.read.parquet(self.inputs.permits)
+                permits.limit(1).count()
                 lookup = tx_plan.permit_lookup(scan_permits(permits))
-                lookup.limit(1).count()
             except Exception as err:
                 # An absent or corrupt permit file only disables the permit fill.
                 log.warning("permits unreadable, continuing without permit fill: %s", err)
