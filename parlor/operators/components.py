@@ -41,10 +41,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """True when no parent is itself a child: every component is one star on its least id."""
+    """True when every child has exactly one parent and no parent is itself a child:
+    then every component is one star on its least id."""
     down = edges.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
     children = down.select(F.col("child").alias("parent")).distinct()
-    return down.join(children, "parent", "left_semi").limit(1).count() == 0
+    if down.join(children, "parent", "left_semi").limit(1).count() > 0:
+        return False
+    parents = down.groupBy("child").agg(F.count_distinct("parent").alias("n"))
+    return parents.where(F.col("n") > 1).limit(1).count() == 0
 
 
 def component_of(edges: DataFrame) -> DataFrame:
