@@ -6,8 +6,9 @@ integer id is derived from the data (the least row id that carries the value, ti
 the number of link attributes, plus the attribute's index, so ids are unique). A row with two or more values adds
 edges between them. Components of this vertex graph are found with the alternating
 large-star / small-star algorithm (Kiveris et al., 2014), which needs O(log^2 n)
-rounds of aggregate-and-join; a skewed star (one value shared by a third of the
-rows) is handled by partial aggregation and AQE skew joins. Each round's edges are
+rounds of aggregate-and-join. A large star (one value shared by a third of the rows) is
+combined before its shuffle when aggregated, and its join partition can be split over
+tasks (``split_join``). Each round's edges are
 checkpointed to the shared checkpoint folder to cut lineage and survive lost
 executors. The least vertex id of a component encodes its least row id.
 """
@@ -19,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parlor.operators.skew import split_join
 from parlor.session import checkpoint_root, materialize
 
 
@@ -27,7 +29,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    return both.join(least, "u").where(F.col("v") > F.col("u")).select(
+    return split_join(both, least, "u").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("a"), F.col("m").alias("b")
     ).distinct()
 
@@ -35,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     least = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    moved = split_join(down, least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     roots = least.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(roots).where(F.col("a") != F.col("b")).distinct()
 
@@ -45,7 +47,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     then every component is one star on its least id."""
     down = edges.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
     children = down.select(F.col("child").alias("parent")).distinct()
-    if down.join(children, "parent", "left_semi").limit(1).count() > 0:
+    if split_join(down, children, "parent", "left_semi").limit(1).count() > 0:
         return False
     parents = down.groupBy("child").agg(F.count_distinct("parent").alias("n"))
     return parents.where(F.col("n") > 1).limit(1).count() == 0
@@ -82,7 +84,7 @@ def connected_components(rows: DataFrame, id_col: str, link_cols: list[str]) ->
     vertex_ids = attach.groupBy("kind", "value").agg(
         (F.min(id_col) * links + F.col("kind")).alias("vertex")
     )
-    row_vertex = attach.join(vertex_ids, ["kind", "value"]).select(id_col, "vertex")
+    row_vertex = split_join(attach, vertex_ids, ["kind", "value"]).select(id_col, "vertex")
     per_row = row_vertex.groupBy(id_col).agg(F.collect_set("vertex").alias("vs"))
     # Each row carries at most one value per link column, so its vertex set is bounded.
     edges = per_row.where(F.size("vs") >= 2).select(
@@ -91,7 +93,7 @@ def connected_components(rows: DataFrame, id_col: str, link_cols: list[str]) ->
         ).alias("e")
     ).select("e.a", "e.b")
     comp = component_of(edges)
-    labelled = row_vertex.join(comp, "vertex", "left").select(
+    labelled = split_join(row_vertex, comp, "vertex", "left").select(
         id_col, F.coalesce("component", "vertex").alias("component")
     )
     row_group = labelled.groupBy(id_col).agg(F.min("component").alias("component"))
@@ -100,4 +102,4 @@ def connected_components(rows: DataFrame, id_col: str, link_cols: list[str]) ->
         F.coalesce(F.floor(F.col("component") / links).cast("bigint"), F.col(id_col).cast("bigint")).alias("group_id"),
     )
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(sizes, "group_id").select(id_col, "group_id", F.col("group_size").cast("bigint"))
+    return split_join(grouped, sizes, "group_id").select(id_col, "group_id", F.col("group_size").cast("bigint"))
