@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,21 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Documents as row_key, text and rest, a struct of all other columns.
+
+    Whatever a caller's columns are called, they can't clash with those of an operator.
+    """
+    rest = [c for c in docs.columns if c != "text"]
+    return docs.select(row_key().alias("row_key"), "text", F.struct(*rest).alias("rest"))
+
+
+def unpacked(rows: DataFrame, like: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Undo ``packed``: the columns of ``like``, then those ``added``, which replace any of the same name."""
+    own = [F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in like.columns if c not in added]
+    return rows.select(*own, *added)
+
+
 def in_training_fold() -> Column:
     """True for the two thirds of documents that models learn from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlor.llm.documents import read_documents, row_key
+from parlor.llm.documents import packed, read_documents, row_key, unpacked
 from parlor.llm.words import find_words, text_chunks
 from parlor.operators.components import component_of
 from parlor.operators.skew import split_join
@@ -177,8 +177,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Rows that repeat both id and text count as one document.
     """
     kept = near_duplicates(docs, shingle_words, max_bits).where("keep").select("row_key").distinct()
-    keyed = docs.withColumn("row_key", row_key())
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    return unpacked(packed(docs).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]), docs)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

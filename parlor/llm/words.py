@@ -128,6 +128,13 @@ def hash_windows(word_hashes: np.ndarray, length: int, which: int = 0) -> np.nda
     return mix((sums[length:] - sums[:-length]) * powers(_inverse(base), count))
 
 
+def hash_runs(word_hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of words from ``starts`` up to ``stops``, of any lengths."""
+    sums = _running(word_hashes, _WORD_BASES[0])
+    spans = (sums[stops] - sums[starts]) * powers(_inverse(_WORD_BASES[0]), len(sums))[starts]
+    return mix(spans + (stops - starts).astype(np.uint64))
+
+
 def window_fits(words: Words, length: int) -> np.ndarray:
     """For each run of ``length`` words that ``hash_windows`` gives: whether it lies in one row."""
     count = max(0, len(words.starts) - length + 1)
@@ -146,3 +153,31 @@ def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
         best, at = np.where(later, best[step:], best[:-step]), np.where(later, at[step:], at[:-step])
         span += step
     return at
+
+
+@dataclass
+class AnchoredRuns:
+    """Windows of a fixed number of words, those with a common anchor taken together.
+
+    A window's anchor is the start of the half-length window in it whose hash is least, so
+    equal windows have equal anchors wherever they stand. Consecutive windows mostly share
+    theirs; a run is a row's windows from word ``start`` up to ``stop`` that share one.
+    """
+
+    row: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    anchor: np.ndarray
+    key: np.ndarray  # hash of the half-length window at the anchor
+
+
+def anchored_runs(words: Words, word_hashes: np.ndarray, window: int, half: int) -> AnchoredRuns:
+    halves = hash_windows(word_hashes, half)
+    fits = np.flatnonzero(window_fits(words, window))
+    anchor = sliding_argmin(halves, window - half + 1)[fits]
+    row = words.row_of_word()[fits]
+    new = np.ones(len(fits), dtype=bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+    begin = np.flatnonzero(new)
+    last = np.append(begin[1:], len(fits))[: len(begin)] - 1
+    return AnchoredRuns(row[begin], fits[begin], fits[last] + 1, anchor[begin], halves[anchor[begin]])
