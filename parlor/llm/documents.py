@@ -40,8 +40,8 @@ def unpacked(rows: DataFrame, like: DataFrame, added: Sequence[str] = ()) -> Dat
 
 
 def in_training_fold() -> Column:
-    """True for the two thirds of documents that models learn from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1
+    """True for the two thirds of documents that models learn from; never for one without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1, F.lit(False))
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

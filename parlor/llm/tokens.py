@@ -31,7 +31,7 @@ from parlor.llm.documents import packed, read_documents, unpacked
 from parlor.llm.words import Texts, text_chunks
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES = 1 << 18  # per Python worker
+REMEMBERED_PIECES = 1 << 17  # per Python worker
 WIDEST = 48  # bytes up to which pieces are merged many at a time
 NEVER = 1 << 40  # rank of a pair that is no token
 

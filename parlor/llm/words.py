@@ -22,8 +22,8 @@ GAP = r"[\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 1 << 21  # texts are worked on in pieces of about this size; one document is never cut
 
-_GAPS = np.zeros(256, dtype=bool)
-_GAPS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+GAPS = np.zeros(256, dtype=bool)
+GAPS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASES = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)  # odd, so that they have an inverse
@@ -85,10 +85,10 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Tex
         row = stop
 
 
-def find_words(texts: Texts) -> Words:
-    """Boundaries of all words; a word ends with its row."""
+def find_words(texts: Texts, gaps: np.ndarray = GAPS) -> Words:
+    """Boundaries of all words; a word ends with its row. ``gaps`` marks the bytes between words."""
     inside = np.zeros(len(texts.data) + 1, dtype=bool)
-    np.logical_not(_GAPS[texts.data], out=inside[:-1])
+    np.logical_not(gaps[texts.data], out=inside[:-1])
     edge = np.empty(len(texts.data) + 1, dtype=bool)  # a word begins, or the one before has ended
     edge[0] = True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:])
@@ -109,10 +109,15 @@ def _inverse(base: int) -> int:
     return pow(base, -1, 1 << 64)
 
 
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each slice."""
+    sums = _running(data.astype(np.uint64) + np.uint64(1), _BYTE_BASE)
+    return mix((sums[ends] - sums[starts]) * powers(_inverse(_BYTE_BASE), len(sums))[starts])
+
+
 def hash_words(texts: Texts, words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
-    sums = _running(texts.data.astype(np.uint64) + np.uint64(1), _BYTE_BASE)
-    return mix((sums[words.ends] - sums[words.starts]) * powers(_inverse(_BYTE_BASE), len(texts.data) + 1)[words.starts])
+    return hash_slices(texts.data, words.starts, words.ends)
 
 
 def hash_windows(word_hashes: np.ndarray, length: int, which: int = 0) -> np.ndarray:
