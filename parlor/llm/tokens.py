@@ -310,16 +310,17 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
 
 
 def digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """Per document: doc_id, token count, and digests of the ids and of the bytes decoded from them."""
+    """Per document: doc_id, token count, digests of the ids and of the bytes decoded from them, and the ids."""
     encoded = encode(docs.select("doc_id", "text"), rank_file).select("doc_id", "ids")
     return decode(encoded, rank_file).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and round-trip digests of every document, by the 50k byte-level vocabulary."""
-    return digests(read_documents(spark, tables_dir))
+    return digests(read_documents(spark, tables_dir)).drop("ids")
