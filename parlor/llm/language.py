@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from parlor.llm.documents import in_training_fold, packed, read_documents, unpacked
 from parlor.llm.features import LOWER, count_buckets, gram_buckets, gram_counts, gram_sums, inner_grams, sampled
-from parlor.llm.words import Texts, text_chunks
+from parlor.llm.words import Texts, chunked
 
 GRAM = 3
 BUCKET_BITS = 15
@@ -83,17 +83,15 @@ def identify(docs: DataFrame, known: DataFrame) -> DataFrame:
     rows = packed(docs).withColumn("letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch.column("text")):
-                part = batch.slice(chunk.first_row, chunk.rows)
-                names, best = [None] * chunk.rows, np.zeros(chunk.rows)
-                if model.value:
-                    scores = model.value.scores(chunk)
-                    names, best = [model.value.languages[i] for i in scores.argmax(axis=1)], scores.max(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("text"), part.column("rest"), part.column("letters"), pa.array(names, pa.string()), pa.array(best)],
-                    ["text", "rest", "letters", "lang_pred", "score"],
-                )
+        for part, chunk in chunked(batches):
+            names, best = [None] * chunk.rows, np.zeros(chunk.rows)
+            if model.value:
+                scores = model.value.scores(chunk)
+                names, best = [model.value.languages[i] for i in scores.argmax(axis=1)], scores.max(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("text"), part.column("rest"), part.column("letters"), pa.array(names, pa.string()), pa.array(best)],
+                ["text", "rest", "letters", "lang_pred", "score"],
+            )
 
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     schema = T.StructType([rows.schema["text"], rows.schema["rest"], rows.schema["letters"], *added])

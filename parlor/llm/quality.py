@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from parlor.llm.documents import packed, read_documents, unpacked
 from parlor.llm.features import count_buckets, gram_buckets, gram_counts, gram_sums, inner_grams, labelled_texts
-from parlor.llm.words import GAPS, Texts, find_words, hash_slices, hash_windows, hash_words, mix, text_chunks, window_fits
+from parlor.llm.words import GAPS, Texts, find_words, hash_slices, hash_windows, hash_words, mix, chunked, window_fits
 
 GRAM = 3
 BUCKET_BITS = 16
@@ -99,14 +99,12 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     table = spark.sparkContext.broadcast(likeness_table(docs, trusted))  # 2 ** BUCKET_BITS numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch.column("text")):
-                sums = gram_sums(chunk, GRAM, table.value[gram_buckets(chunk.data, GRAM, BUCKET_BITS)])
-                found = [*text_counts(chunk), sums / np.maximum(gram_counts(chunk, GRAM), 1)]
-                part = batch.slice(chunk.first_row, chunk.rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("text"), part.column("rest"), *map(pa.array, found)], ["text", "rest", *COUNTS, "likeness"]
-                )
+        for part, chunk in chunked(batches):
+            sums = gram_sums(chunk, GRAM, table.value[gram_buckets(chunk.data, GRAM, BUCKET_BITS)])
+            found = [*text_counts(chunk), sums / np.maximum(gram_counts(chunk, GRAM), 1)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("text"), part.column("rest"), *map(pa.array, found)], ["text", "rest", *COUNTS, "likeness"]
+            )
 
     numbers = [*(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField("likeness", T.DoubleType())]
     schema = T.StructType([rows.schema["text"], rows.schema["rest"], *numbers])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlor.llm.documents import packed, read_documents, unpacked, with_text
-from parlor.llm.words import GAP, Texts, anchored_runs, find_words, hash_runs, hash_windows, hash_words, text_chunks
+from parlor.llm.words import GAP, Texts, chunked, anchored_runs, find_words, hash_runs, hash_windows, hash_words, text_chunks
 from parlor.operators.skew import split_join
 
 
@@ -162,17 +162,10 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     counts = ["n_words", "n_removed"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = batch.column("text")
-            parts = [
-                (*_cut(chunk, batch.column("spans")[chunk.first_row : chunk.first_row + chunk.rows]),)
-                for chunk in text_chunks(text)
-            ]
-            cut = pa.array([t for part in parts for t in part[0]], pa.binary()).cast(pa.string())
-            columns = {"text": pa.compute.if_else(text.is_valid(), cut, None), "rest": batch.column("rest")}
-            for at, name in enumerate(counts, start=1):
-                columns[name] = pa.array(np.concatenate([np.zeros(0, np.int64), *(part[at] for part in parts)]))
-            yield pa.RecordBatch.from_pydict(columns)
+        for part, texts in chunked(batches):
+            cut, *numbers = _cut(texts, part.column("spans"))
+            cut = pa.compute.if_else(part.column("text").is_valid(), pa.array(cut, pa.binary()).cast(pa.string()), None)
+            yield pa.RecordBatch.from_arrays([cut, part.column("rest"), *map(pa.array, numbers)], ["text", "rest", *counts])
 
     marked = keyed.join(repeated_spans(keyed, window), "row_key", "left")
     schema = T.StructType([keyed.schema["text"], keyed.schema["rest"], *(T.StructField(c, T.LongType()) for c in counts)])

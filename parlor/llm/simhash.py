@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlor.llm.documents import packed, read_documents, row_key, unpacked
-from parlor.llm.words import find_words, text_chunks
+from parlor.llm.words import Texts, chunked, find_words
 from parlor.operators.components import component_of
 from parlor.operators.skew import split_join
 from parlor.session import materialize
@@ -62,38 +62,35 @@ def _majority(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
+def fingerprints_of(chunk: Texts, shingle_words: int) -> np.ndarray:
     """Fingerprints of whole texts; a text without words has fingerprint zero."""
-    out = np.zeros(len(texts), dtype=np.uint64)
     digest = xxhash.xxh64_intdigest
-    for chunk in text_chunks(texts):
-        words = find_words(chunk)
-        # All words end to end, single spaces between them, so that a shingle is one slice.
-        data, lengths = chunk.data.tobytes().translate(_LOWER), words.ends - words.starts
-        joined = b" ".join([data[a:b] for a, b in zip(words.starts.tolist(), words.ends.tolist())])
-        ends = np.cumsum(lengths + 1) - 1
-        starts = ends - lengths
-        n_words = np.diff(words.first)
-        n_shingles = np.where(n_words > 0, np.maximum(n_words - shingle_words + 1, 1), 0)
-        first = np.concatenate([[0], np.cumsum(n_shingles)])
-        head = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], n_shingles)
-        tail = np.minimum(head + shingle_words, np.repeat(words.first[1:], n_shingles)) - 1
-        hashes = np.fromiter(
-            (digest(joined[a:b], HASH_SEED) for a, b in zip(starts[head].tolist(), ends[tail].tolist())),
-            dtype=np.uint64,
-            count=len(head),
-        )
-        out[chunk.first_row : chunk.first_row + chunk.rows] = _majority(hashes, first)
-    return out
+    words = find_words(chunk)
+    # All words end to end, single spaces between them, so that a shingle is one slice.
+    data, lengths = chunk.data.tobytes().translate(_LOWER), words.ends - words.starts
+    joined = b" ".join([data[a:b] for a, b in zip(words.starts.tolist(), words.ends.tolist())])
+    ends = np.cumsum(lengths + 1) - 1
+    starts = ends - lengths
+    n_words = np.diff(words.first)
+    n_shingles = np.where(n_words > 0, np.maximum(n_words - shingle_words + 1, 1), 0)
+    first = np.concatenate([[0], np.cumsum(n_shingles)])
+    head = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], n_shingles)
+    tail = np.minimum(head + shingle_words, np.repeat(words.first[1:], n_shingles)) - 1
+    hashes = np.fromiter(
+        (digest(joined[a:b], HASH_SEED) for a, b in zip(starts[head].tolist(), ends[tail].tolist())),
+        dtype=np.uint64,
+        count=len(head),
+    )
+    return _majority(hashes, first)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document: doc_id, row_key and bits, its fingerprint as a signed integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = pa.array(fingerprints_of(batch.column("text"), shingle_words).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bits], ["doc_id", "row_key", "bits"])
+        for part, texts in chunked(batches):
+            bits = pa.array(fingerprints_of(texts, shingle_words).view(np.int64))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), bits], ["doc_id", "row_key", "bits"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), row_key().alias("row_key"), "text")
     return rows.mapInArrow(run, "doc_id bigint, row_key bigint, bits bigint")

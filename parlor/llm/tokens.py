@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlor.llm.documents import packed, read_documents, unpacked
-from parlor.llm.words import Texts, text_chunks
+from parlor.llm.words import Texts, chunked
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED_PIECES = 1 << 17  # per Python worker
@@ -277,17 +277,15 @@ def encode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines.value)
-        for batch in batches:
-            for chunk in text_chunks(batch.column("text")):
-                ids, counts = encode_chunk(chunk, words)
-                bounds = np.concatenate([[0], np.cumsum(counts)])
-                lengths = words.lengths[ids]
-                offsets = (np.cumsum(lengths, dtype=np.int64) - lengths - np.repeat(chunk.offsets[:-1], counts)).astype(np.int32)
-                part = batch.slice(chunk.first_row, chunk.rows)
-                lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x)) for x in (ids, offsets)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("text"), part.column("rest"), *lists], ["text", "rest", "ids", "offsets"]
-                )
+        for part, chunk in chunked(batches):
+            ids, counts = encode_chunk(chunk, words)
+            bounds = np.concatenate([[0], np.cumsum(counts)])
+            lengths = words.lengths[ids]
+            offsets = (np.cumsum(lengths, dtype=np.int64) - lengths - np.repeat(chunk.offsets[:-1], counts)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x)) for x in (ids, offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("text"), part.column("rest"), *lists], ["text", "rest", "ids", "offsets"]
+            )
 
     ints = T.ArrayType(T.IntegerType())
     schema = T.StructType([rows.schema["text"], rows.schema["rest"], T.StructField("ids", ints), T.StructField("offsets", ints)])
@@ -301,7 +299,7 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary(lines.value).tokens.__getitem__
-        for batch in batches:
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
             texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.binary())], ["row", "decoded"])
 

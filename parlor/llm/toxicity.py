@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from parlor.llm.documents import in_training_fold, packed, read_documents, unpacked
 from parlor.llm.features import LOWER, count_buckets, labelled_texts
-from parlor.llm.words import Texts, find_words, hash_words, text_chunks
+from parlor.llm.words import Texts, chunked, find_words, hash_words
 from parlor.session import materialize
 
 SAMPLE = 20_000  # labelled documents that the word scores and constants are fitted to
@@ -129,10 +129,10 @@ def fit(known: DataFrame) -> Model:
     model = Model(*word_scores(counts.get("1", nothing), counts.get("0", nothing)))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x for chunk in text_chunks(batch.column("text")) for x in model.segments(chunk)]
+        for part, texts in chunked(batches):
+            found = [*model.segments(texts)]
             sums = pa.array([[s for *_, s in segments] for _, segments in found], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([n for n, _ in found], pa.int64()), sums], ["label", "n", "sums"])
+            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array([n for n, _ in found], pa.int64()), sums], ["label", "n", "sums"])
 
     # A label, a number and a few sums for each document of the bounded sample.
     rows = known.mapInArrow(best, "label string, n bigint, sums array<double>").collect()
@@ -170,12 +170,12 @@ def find_toxic(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("sum", pa.float64()), ("expected", pa.float64())]))
-        for batch in batches:
-            found = [p for chunk in text_chunks(batch.column("text")) for p in model.value.passages(chunk)]
+        for part, texts in chunked(batches):
+            found = [*model.value.passages(texts)]
             scores = model.value.probability(np.array([model.value.surprise(p) for p in found]))
             named = [[dict(zip(("start", "stop", "sum", "expected"), p)) for p in passages] for passages in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text"), batch.column("rest"), pa.array(scores, pa.float64()), pa.array(named, kind)],
+                [part.column("text"), part.column("rest"), pa.array(scores, pa.float64()), pa.array(named, kind)],
                 ["text", "rest", "score", "passages"],
             )
 

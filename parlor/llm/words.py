@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 1 << 21  # texts are worked on in pieces of about this size; one document is never cut
+CHUNK_BYTES = 1 << 19  # texts are worked on in pieces of about this size; one document is never cut
 
 GAPS = np.zeros(256, dtype=bool)
 GAPS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -29,16 +28,19 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASES = (0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)  # odd, so that they have an inverse
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """base ** 0, 1, ... modulo 2 ** 64; kept for the next call, sizes rounded up."""
-    return _powers(base, max(1 << 16, 1 << int(count).bit_length()))[:count]
+    """base ** 0, 1, ... modulo 2 ** 64. The longest array for each of the few bases is kept, up to 8 MB."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < count:
+        known = np.full(max(1 << 16, 1 << int(count).bit_length()), base, dtype=np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        if len(known) <= 1 << 20:
+            _POWERS[base] = known
+    return known[:count]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -85,6 +87,13 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Tex
         row = stop
 
 
+def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Small runs of whole rows with a column ``text``, and their texts."""
+    for batch in batches:
+        for texts in text_chunks(batch.column("text")):
+            yield batch.slice(texts.first_row, texts.rows), texts
+
+
 def find_words(texts: Texts, gaps: np.ndarray = GAPS) -> Words:
     """Boundaries of all words; a word ends with its row. ``gaps`` marks the bytes between words."""
     inside = np.zeros(len(texts.data) + 1, dtype=bool)
