@@ -35,7 +35,7 @@ def _half(window: int) -> int:
     return (window + 1) // 2
 
 
-def _anchors(docs: DataFrame, window: int, surroundings: bool) -> DataFrame:
+def anchor_keys(docs: DataFrame, window: int, half: int, surroundings: bool) -> DataFrame:
     """Anchors (key) of each document; with ``surroundings``, each occurrence and the hash of all its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +44,7 @@ def _anchors(docs: DataFrame, window: int, surroundings: bool) -> DataFrame:
             for chunk in text_chunks(batch.column("text")):
                 words = find_words(chunk)
                 hashes = hash_words(chunk, words)
-                runs = anchored_runs(words, hashes, window, _half(window))
+                runs = anchored_runs(words, hashes, window, half)
                 if surroundings:
                     around = hash_runs(hashes, runs.start, runs.stop + window - 1)
                     columns = [runs.key.view(np.int64), around.view(np.int64)]
@@ -72,8 +72,8 @@ def _spans(marked: DataFrame, window: int) -> DataFrame:
                 hashes = hash_words(chunk, words)
                 runs = anchored_runs(words, hashes, window, _half(window))
                 rows = slice(chunk.first_row, chunk.first_row + chunk.rows)
-                settled = _listed(batch.column("settled")[rows], runs)
-                opened = _listed(batch.column("open")[rows], runs)
+                settled = listed(batch.column("settled")[rows], runs)
+                opened = listed(batch.column("open")[rows], runs)
                 counts = (runs.stop - runs.start)[opened]
                 single = np.repeat(runs.start[opened] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 first = words.first
@@ -97,7 +97,7 @@ def _spans(marked: DataFrame, window: int) -> DataFrame:
     return marked.mapInArrow(run, "row_key bigint, start int, stop int, a bigint, b bigint")
 
 
-def _listed(lists: pa.ListArray, runs) -> np.ndarray:
+def listed(lists: pa.ListArray, runs) -> np.ndarray:
     """Which runs have their key in their own row's list."""
     keys = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
@@ -105,17 +105,25 @@ def _listed(lists: pa.ListArray, runs) -> np.ndarray:
     return np.flatnonzero(np.isin(pair(runs.row, runs.key), pair(rows, keys)))
 
 
-def repeated_spans(keyed: DataFrame, window: int) -> DataFrame:
-    """Per row_key: spans, an array of (start, stop) word positions that cover what repeats."""
-    counted = _anchors(keyed, window, surroundings=True).groupBy("key").agg(
+def repeated_anchors(keyed: DataFrame, window: int, half: int) -> DataFrame:
+    """Per row_key: the keys of its anchors that occur again, in two lists.
+
+    ``settled`` has those around which all windows are the same everywhere, ``open`` the others.
+    """
+    counted = anchor_keys(keyed, window, half, surroundings=True).groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("around").alias("least"), F.max("around").alias("most")
     )
     repeated = counted.where("n > 1").select("key", (F.col("least") == F.col("most")).alias("same"))
-    found = split_join(_anchors(keyed, window, surroundings=False), repeated, "key")
-    lists = found.groupBy("row_key").agg(  # bounded by the document's own words
+    found = split_join(anchor_keys(keyed, window, half, surroundings=False), repeated, "key")
+    return found.groupBy("row_key").agg(  # bounded by the document's own words
         F.collect_list(F.when(F.col("same"), F.col("key"))).alias("settled"),
         F.collect_list(F.when(~F.col("same"), F.col("key"))).alias("open"),
     )
+
+
+def repeated_spans(keyed: DataFrame, window: int) -> DataFrame:
+    """Per row_key: spans, an array of (start, stop) word positions that cover what repeats."""
+    lists = repeated_anchors(keyed, window, _half(window))
     # A left join, as for the result, so that both read one shuffle of the texts.
     spans = _spans(keyed.join(lists, "row_key", "left"), window)
     windows = spans.where("a is not null")
