@@ -265,12 +265,18 @@ def _rank_lines(docs: DataFrame, rank_file: str | None):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+def decode_ids(ids: np.ndarray, words: Vocabulary) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(words.tokens.__getitem__, ids.tolist()))
+
+
+def encode(docs: DataFrame, rank_file: str | None = None, decoded: bool = False) -> DataFrame:
     """The documents with their token ids, and each token's offset in the text's UTF-8 bytes.
 
     Adds ``ids`` and ``offsets``, arrays of int. Special tokens are ordinary text. A null text
     counts as empty and has no tokens. ``rank_file`` defaults to the 50k byte-level vocabulary
-    in the folder that the environment variable TOKENIZER_DIR names.
+    in the folder that the environment variable TOKENIZER_DIR names. With ``decoded``, a column
+    of that name has the bytes decoded from the ids, in the same pass over the texts.
     """
     lines = _rank_lines(docs, rank_file)
     rows = packed(docs)
@@ -283,13 +289,14 @@ def encode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
             lengths = words.lengths[ids]
             offsets = (np.cumsum(lengths, dtype=np.int64) - lengths - np.repeat(chunk.offsets[:-1], counts)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x)) for x in (ids, offsets)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("text"), part.column("rest"), *lists], ["text", "rest", "ids", "offsets"]
-            )
+            if decoded:
+                lists.append(pa.array([decode_ids(ids[a:b], words) for a, b in zip(bounds, bounds[1:])], pa.binary()))
+            yield pa.RecordBatch.from_arrays([part.column("text"), part.column("rest"), *lists], ["text", "rest", *added])
 
     ints = T.ArrayType(T.IntegerType())
-    schema = T.StructType([rows.schema["text"], rows.schema["rest"], T.StructField("ids", ints), T.StructField("offsets", ints)])
-    return unpacked(rows.mapInArrow(run, schema), docs, ["ids", "offsets"])
+    added = {"ids": ints, "offsets": ints} | ({"decoded": T.BinaryType()} if decoded else {})
+    schema = T.StructType([rows.schema["text"], rows.schema["rest"], *(T.StructField(*f) for f in added.items())])
+    return unpacked(rows.mapInArrow(run, schema), docs, [*added])
 
 
 def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -298,9 +305,9 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     rows = encoded.select("ids", F.struct(*[c for c in encoded.columns if c != "decoded"]).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary(lines.value).tokens.__getitem__
+        words = vocabulary(lines.value)
         for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
-            texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch.column("ids")]
+            texts = [decode_ids(ids.values.to_numpy(), words) if ids.is_valid else b"" for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.binary())], ["row", "decoded"])
 
     schema = T.StructType([rows.schema["row"], T.StructField("decoded", T.BinaryType())])
@@ -309,8 +316,7 @@ def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
 
 def digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Per document: doc_id, token count, digests of the ids and of the bytes decoded from them, and the ids."""
-    encoded = encode(docs.select("doc_id", "text"), rank_file).select("doc_id", "ids")
-    return decode(encoded, rank_file).select(
+    return encode(docs.select("doc_id", "text"), rank_file, decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

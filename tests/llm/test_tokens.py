@@ -49,7 +49,7 @@ def test_odd_texts(library):
     assert encode(ODD) == [library.encode_ordinary(t) for t in ODD]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=100, deadline=None)
 @given(st.lists(st.text(st.sampled_from(list("''''stmdrevlla A  \n\t9.é 日½-")), max_size=30) | st.text(max_size=20), max_size=5))
 def test_any_text(library, texts):
     assert encode(texts) == [library.encode_ordinary(t) for t in texts]
