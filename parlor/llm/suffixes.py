@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from parlor.llm.documents import packed, read_documents
 from parlor.llm.repeats import listed, repeated_anchors
 from parlor.llm.words import anchored_runs, chunked, find_words, hash_words
-from parlor.session import materialize
+from parlor.session import run_folder
 
 MIN_WORDS = 50
 PREFIX_WORDS = 35
@@ -84,10 +84,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kept, seen = None, 0  # the last suffixes before the batch, and how many there were
     for batch in batches:
         rows = pa.concat_batches([kept, batch]) if kept else batch
-        key = rows.column("key").to_numpy()
+        key = rows.column("key").fill_null(0).to_numpy()
         shared = []
         for side in ("after", "before"):
-            codes, most = _codes(rows.column(side)), np.zeros(len(key), dtype=np.int32)
+            codes, most = _codes(rows.column(side).fill_null(b"")), np.zeros(len(key), dtype=np.int32)
             for hop in range(1, min(NEIGHBOURS, len(key) - 1) + 1):
                 equal = np.where(key[hop:] == key[:-hop], (codes[hop:] != codes[:-hop]).argmax(axis=1), 0)
                 for side_of in (most[hop:], most[:-hop]):
@@ -115,12 +115,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     lists = repeated_anchors(keyed, MIN_WORDS, PREFIX_WORDS)
     found = keyed.select("row_key", "text").join(lists, "row_key").mapInArrow(_suffixes, _SUFFIX)
     order = ["key", "after", "before", "row_key", "start"]
-    array = found.where("key is not null").repartitionByRange(*order).sortWithinPartitions(*order)
-    compared = materialize(array.mapInArrow(_compare, _SUFFIX))
+    # Matches known whole have no key; they pass through, so that the texts are read once.
+    array = found.repartitionByRange(*order).sortWithinPartitions(*order)
+    folder = run_folder(docs.sparkSession, "suffixes")
+    array.mapInArrow(_compare, _SUFFIX).write.parquet(folder)
+    compared = docs.sparkSession.read.parquet(folder)
     # Some suffixes from each task; sorted together, those of adjoining tasks are neighbours.
     ends = compared.where("key is not null").repartition(1).sortWithinPartitions(*order).mapInArrow(_compare, _SUFFIX)
-    parts = [x.where("key is null").select("row_key", "start", "stop") for x in (found, compared, ends)]
-    spans = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    parts = [x.where("key is null").select("row_key", "start", "stop") for x in (compared, ends)]
+    spans = parts[0].unionByName(parts[1])
 
     line = Window.partitionBy("row_key").orderBy("start", "stop")  # a document's own spans
     reach = F.max("stop").over(line.rowsBetween(Window.unboundedPreceding, -1))
