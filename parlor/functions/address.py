@@ -99,7 +99,7 @@ _SEP = "\u0001"
 # number, then street words (none a unit word, none starting with '#'), then an
 # optional unit (type plus one word, or a '#' word); anything after the unit is dropped.
 _LAYOUT = (
-    r"^([^ ]+)((?: (?!(?:" + _UNIT_ALT + r")(?: |$))[^ #][^ ]*)*)"
+    r"^([^ ]+)((?: (?!(?:" + _UNIT_ALT + r")(?: |$))[^ #][^ ]*+)*+)"
     r"(?: ((?:" + _UNIT_ALT + r")(?: [^ ]+)?|#[^ ]*))?.*$"
 )
 # A directional right after the number and one right before the unit or end, around

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 # One field after its leading comma: a quoted run (doubled quotes inside) or plain text.
 # The record is prefixed with a comma so every field, empty ones included, is one
-# non-empty match and the scan stays linear in the line length.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# non-empty match and the scan stays linear in the line length. The loops never give back
+# what they took, so their depth doesn't grow with the text.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*+)$'
 
 
 def unquote(field: Column) -> Column:
-    """Strip enclosing double quotes and turn a doubled quote into one."""
-    inner = field.substr(F.lit(2), F.length(field) - F.lit(2))
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """Strip enclosing double quotes and turn a doubled quote into one; text after the closing quote stays."""
+    inner, rest = F.regexp_extract(field, _QUOTED, 1), F.regexp_extract(field, _QUOTED, 2)
+    quoted = field.startswith('"') & field.rlike(_QUOTED)
+    return F.when(quoted, F.concat(F.regexp_replace(inner, '""', '"'), rest)).otherwise(field)
 
 
 def split_record(text: Column) -> Column:

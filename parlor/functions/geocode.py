@@ -62,21 +62,25 @@ def batch_reply_hits(replies: DataFrame) -> DataFrame:
     ).select("request_id", "run_id", "lat", "lon")
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def point_reply_hits(replies: DataFrame) -> DataFrame:
     """Hits of single-address replies: status 200 and a first feature whose center is
     [lon, lat] with a non-zero latitude."""
-    parsed = replies.where((F.col("provider") == "point") & (F.col("http_status") == 200)).select(
+    whole = F.col("body").rlike(r"\}\s*$")  # the parser itself accepts text after the object
+    parsed = replies.where((F.col("provider") == "point") & (F.col("http_status") == 200) & whole).select(
         "request_id",
         "run_id",
-        F.from_json(F.col("body"), POINT_REPLY_SCHEMA).alias("reply"),
+        F.from_json(F.col("body"), POINT_REPLY_SCHEMA, STRICT_JSON).alias("reply"),
     )
     center = F.get(F.col("reply.features"), 0).getField("center")
     lon = F.get(center, 0)
     lat = F.get(center, 1)
     return parsed.select("request_id", "run_id", lat.alias("lat"), lon.alias("lon")).where(
         F.col("request_id").isNotNull()
-        & F.col("lat").isNotNull()
-        & F.col("lon").isNotNull()
+        & _finite(F.col("lat"))
+        & _finite(F.col("lon"))
         & (F.col("lat") != 0)
     )
 
