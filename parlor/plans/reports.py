@@ -166,14 +166,14 @@ def directional_merge_collisions(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def approx_distinct_locations_by_city(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_locations_by_city(spark: SparkSession, tables_dir: str, log_registers: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct (address, ZIP) per state and city.
 
-    A relative standard deviation of 1% keeps every estimate well within 5%.
+    With 2 ** 14 registers the standard error is below 1%, and small cities are counted almost exactly.
     """
     location = F.concat_ws("\u0001", "address_clean", "zip")
     return kept_rows(spark, tables_dir).groupBy("state", "city").agg(
-        F.approx_count_distinct(location, rsd).cast("double").alias("est_locations")
+        F.hll_sketch_estimate(F.hll_sketch_agg(location, log_registers)).cast("double").alias("est_locations")
     )
 
 

@@ -24,8 +24,8 @@ from parlor.functions.locality import city_zip
 from parlor.operators.audit import audit_part, combine_parts
 from parlor.operators.first import first_per_key
 from parlor.sources import texas as tx_source
-from parlor.sources.permits import scan_permits
-from parlor.sources.tables import read_table, spread
+from parlor.sources.permits import PERMIT_TABLE, scan_permits
+from parlor.sources.tables import read_optional, read_table, spread, table_path
 
 FLAG_TO_COUNT = {
     "is_barber": "count_barber",
@@ -46,7 +46,7 @@ def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_permits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "tax_permits"))
+    return spread(read_optional(spark, table_path(tables_dir, "tax_permits"), PERMIT_TABLE))
 
 
 # --- scans ------------------------------------------------------------------------------
