@@ -268,11 +268,9 @@ def repeated_geocode_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reply_redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider: reply rows, distinct whole rows and duplicate deliveries."""
     replies = replies_table(spark, tables_dir)
-    distinct = replies.distinct().groupBy("provider").agg(F.count(F.lit(1)).alias("distinct_replies"))
-    total = replies.groupBy("provider").agg(F.count(F.lit(1)).alias("reply_rows"))
-    return total.join(distinct, "provider").select(
-        "provider", "reply_rows", "distinct_replies", (F.col("reply_rows") - F.col("distinct_replies")).alias("duplicate_rows")
-    )
+    copies = replies.groupBy(*replies.columns).agg(F.count(F.lit(1)).alias("n"))
+    counts = copies.groupBy("provider").agg(F.sum("n").alias("reply_rows"), F.count(F.lit(1)).alias("distinct_replies"))
+    return counts.withColumn("duplicate_rows", F.col("reply_rows") - F.col("distinct_replies"))
 
 
 def geocode_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

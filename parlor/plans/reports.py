@@ -258,8 +258,8 @@ def license_expiry_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         "state", "address_clean", "city", "zip",
         _expiry_month(F.col("expiration_date"), r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", 7, 1).alias("expiry_month"),
     )
-    tx_dates = tx_plan.landed_rows(spark, tables_dir).select("row_no", "license_expiration_date")
-    tx = tx_plan.resolve_locality(tx_plan.recovered(spark, tables_dir)).join(tx_dates, "row_no").select(
+    recovered = tx_plan.recovered(spark, tables_dir, carry=("license_expiration_date",))
+    tx = tx_plan.resolve_locality(recovered).select(
         F.lit("TX").alias("state"), "address_clean", F.col("city_clean").alias("city"), F.col("zip_clean").alias("zip"),
         _expiry_month(F.col("license_expiration_date"), r"^[0-9]{8}$", 5, 1).alias("expiry_month"),
     )
@@ -280,10 +280,9 @@ def texas_county_license_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """
     from parlor.functions.text import blank_to_null, strip
 
-    counties = tx_plan.texas_source_scan(spark, tables_dir).select(
-        "row_no", blank_to_null(F.upper(strip(F.coalesce("business_county", "county")))).alias("county")
-    )
-    resolved = tx_plan.resolve_locality(tx_plan.recovered(spark, tables_dir)).join(counties, "row_no")
+    recovered = tx_plan.recovered(spark, tables_dir, carry=("business_county", "county"))
+    county = blank_to_null(F.upper(strip(F.coalesce("business_county", "county"))))
+    resolved = tx_plan.resolve_locality(recovered).withColumn("county", county)
     per_location = resolved.groupBy("county", "address_clean", "city_clean", "zip_clean").agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -5,10 +5,10 @@ that already have an address bypass both lookups; only rows without one are join
 first to the shop donors (one row per business name) and then to the permit lookup
 (one row per taxpayer key). Both lookups are first-row-per-key aggregates that
 combine partially before their shuffle, so a hot business or taxpayer name is
-reduced map-side, and both joins are many-to-one so they never fan out. AQE decides
-at run time whether a lookup is small enough to broadcast and splits skewed
-partitions of the missing-address side. One final shuffle on the location key
-builds the rollup.
+reduced map-side, and both joins are many-to-one so they never fan out. Rows that can
+match nothing (no business name, or already filled) are dealt over all tasks, and both
+inputs are exchanged for the join itself, so that AQE can broadcast a small lookup and
+split the partition of a hot name. One final shuffle on the location key builds the rollup.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from parlor.functions.keys import licensee_key, permit_key
 from parlor.functions.locality import city_zip
 from parlor.operators.audit import audit_part, combine_parts
 from parlor.operators.first import first_per_key
+from parlor.operators.skew import split_join
 from parlor.sources import texas as tx_source
 from parlor.sources.permits import PERMIT_TABLE, scan_permits
 from parlor.sources.tables import read_optional, read_table, spread, table_path
@@ -70,9 +71,9 @@ def permit_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- address choice and cleaning --------------------------------------------------------
 
 
-def with_addresses(scan: DataFrame) -> DataFrame:
+def with_addresses(scan: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Business value else mailing value per line and locality, the cleaned address and
-    the row's own parsed city and ZIP."""
+    the row's own parsed city and ZIP. ``carry`` names further columns to keep."""
     chosen = scan.select(
         "row_no",
         "source_rank",
@@ -81,6 +82,7 @@ def with_addresses(scan: DataFrame) -> DataFrame:
         "license_subtype",
         "name",
         "business_name",
+        *carry,
         F.coalesce("business_address_line1", "mailing_address_line1").alias("a1"),
         F.coalesce("business_address_line2", "mailing_address_line2").alias("a2"),
         F.coalesce("business_city_state_zip", "mailing_city_state_zip").alias("locality"),
@@ -92,8 +94,8 @@ def with_addresses(scan: DataFrame) -> DataFrame:
     )
 
 
-def addressed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_addresses(texas_source_scan(spark, tables_dir))
+def addressed(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    return with_addresses(texas_source_scan(spark, tables_dir), carry)
 
 
 def texas_address_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,14 +204,14 @@ def recover_addresses(rows: DataFrame, donors: DataFrame, lookup: DataFrame | No
     )
     missing = rows.where(F.col("address_clean").isNull()).drop("address_clean")
     d = donors.select(
-        F.col("business_name").alias("_d_name"),
+        "business_name",
         F.col("donor_row_no").alias("_d_row"),
         F.col("address_clean").alias("_d_address"),
         F.col("city").alias("_d_city"),
         F.col("zip").alias("_d_zip"),
         F.col("donor_raw_address").alias("_d_raw"),
     )
-    joined = missing.join(d, missing["business_name"] == d["_d_name"], "left")
+    joined = split_join(missing, d, "business_name", "left", spread_nulls_by="row_no")
     shop = F.col("_d_row").isNotNull()
     if lookup is None:
         filled = joined.select(
@@ -224,14 +226,14 @@ def recover_addresses(rows: DataFrame, donors: DataFrame, lookup: DataFrame | No
         )
         return own.unionByName(filled)
     p = lookup.select(
-        F.col("match_key").alias("_p_key"),
+        F.col("match_key").alias("_key"),
         F.col("outlet_address").alias("_p_address"),
         F.col("outlet_city").alias("_p_city"),
         F.col("outlet_zip_code").alias("_p_zip"),
         F.col("usable").alias("_p_usable"),
     )
-    keyed = joined.withColumn("_l_key", F.when(~shop, licensee_key(F.col("name"))))
-    both = keyed.join(p, keyed["_l_key"] == p["_p_key"], "left")
+    keyed = joined.withColumn("_key", F.when(~shop, licensee_key(F.col("name"))))
+    both = split_join(keyed, p, "_key", "left", spread_nulls_by="row_no")
     permit = ~shop & F.coalesce(F.col("_p_usable"), F.lit(False))
     filled = both.select(
         *carried,
@@ -240,17 +242,19 @@ def recover_addresses(rows: DataFrame, donors: DataFrame, lookup: DataFrame | No
         F.when(shop, F.col("_d_zip")).when(permit, F.col("_p_zip")).alias("enriched_zip"),
         F.when(shop, F.lit("shop")).when(permit, F.lit("permit")).alias("address_source"),
         F.when(shop, F.col("_d_raw")).when(permit, F.col("_p_address")).alias("address_text"),
-        F.when(~shop, F.col("_p_key").isNotNull()).alias("permit_matched"),
+        F.when(~shop, F.col("_p_usable").isNotNull()).alias("permit_matched"),
         F.when(~shop, F.coalesce(F.col("_p_usable"), F.lit(False))).alias("permit_usable"),
     )
     return own.unionByName(filled)
 
 
-def recovered(spark: SparkSession, tables_dir: str, with_permits: bool = True) -> DataFrame:
+def recovered(
+    spark: SparkSession, tables_dir: str, with_permits: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """All rows after recovery. The cleaned rows feed three branches (own address,
     missing address, donors); cleaning is cheap next to writing all rows out, so each
     branch recomputes it from the scan. The daily job stores them once instead."""
-    rows = addressed(spark, tables_dir)
+    rows = addressed(spark, tables_dir, carry)
     lookup = permit_lookup(permit_scan(spark, tables_dir)) if with_permits else None
     return recover_addresses(rows, shop_donors(rows), lookup)
 
@@ -484,11 +488,11 @@ def business_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows grouped into entities linked by shared business name or resolved location."""
     from parlor.operators.components import connected_components
 
-    rec = recovered(spark, tables_dir)
-    resolved = resolve_locality(rec).select(
-        "row_no", F.concat_ws("\u0001", "address_clean", "city_clean", "zip_clean").alias("location")
+    # Null unless address, city and ZIP are all known: the rows that resolve_locality keeps.
+    location = F.concat(
+        "address_clean", F.lit("\u0001"), F.coalesce("own_city", "enriched_city"), F.lit("\u0001"), F.coalesce("own_zip", "enriched_zip")
     )
-    nodes = rec.select("row_no", "business_name").join(resolved, "row_no", "left")
+    nodes = recovered(spark, tables_dir).select("row_no", "business_name", location.alias("location"))
     return connected_components(nodes, "row_no", ["business_name", "location"])
 
 
