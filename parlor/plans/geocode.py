@@ -241,7 +241,11 @@ def geo_cache_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_rows(gold_keys: DataFrame, cache: DataFrame, hits: DataFrame) -> DataFrame:
     """Pending keys that some hit answers, with the least hit point; misses stay pending."""
-    pending = pending_keys(gold_keys, cache)
+    return answered_keys(pending_keys(gold_keys, cache), hits)
+
+
+def answered_keys(pending: DataFrame, hits: DataFrame) -> DataFrame:
+    """Those of the pending keys that some hit answers, with the least hit point."""
     answered = least_point(normalize_location_key(hits), KEY)
     return pending.join(answered, KEY, "inner").select(*KEY, "lat", "lon")
 

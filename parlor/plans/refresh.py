@@ -2,16 +2,22 @@
 
 Each step reads the outputs of the steps before it from the store rather than
 recomputing them, writes its own outputs whole, and records a marker with its audit
-report. A rerun with the same run id skips finished steps, so a stopped run resumes
-after its last completed step. Raw and gold tables are replaced on every run; the
+report. Starting a stopped run again, with the same folder and run id, resumes it after its
+last completed step; once a run has finished, the same id begins a new one. Tables pass
+between steps as Parquet, and CSV and JSON files are only written for others to read. Raw and gold tables are replaced on every run; the
 coordinate cache is only appended to, and only with keys it does not hold yet, so a
 second run on the same inputs appends nothing.
+
+With ``services``, the job also asks for the coordinates that are still missing. Requests
+get ids that no earlier run or other state has used and are stored before the first call;
+replies are stored after every few chunks, so a stopped run repeats few calls.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +26,18 @@ from pyspark.sql import functions as F
 from parlor import profiles
 from parlor.plans import florida as fl_plan
 from parlor.plans import geocode as geo_plan
+from parlor.plans import geocoder
 from parlor.plans import texas as tx_plan
 from parlor.session import run_folder
 from parlor.sources import florida as fl_source
 from parlor.sources import texas as tx_source
-from parlor.sources.geocache import read_cache, read_replies, read_requests
+from parlor.sources.geocache import REPLY_SCHEMA, REQUEST_SCHEMA, read_cache, read_replies, read_requests
 from parlor.sources.permits import scan_permits
 from parlor.sources.store import Store
 
 log = logging.getLogger("parlor.refresh")
 
-GOLD_SCHEMAS = {
-    "FL": ", ".join(
-        [f"{c} string" for c in profiles.KEY]
-        + [f"{c} bigint" for c in ["total_licenses", *profiles.FLORIDA_COUNTS]]
-        + ["address_type string", "lat double", "lon double"]
-    ),
-    "TX": ", ".join(
-        [f"{c} string" for c in profiles.KEY]
-        + [f"{c} bigint" for c in ["total_licenses", *profiles.TEXAS_COUNTS]]
-        + ["address_type string", "lat double", "lon double"]
-    ),
-}
-NATIONAL_SCHEMA = GOLD_SCHEMAS["FL"] + ", count_booth bigint"
+UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "CANNOT_READ", "not a Parquet file")
 
 
 @dataclass
@@ -58,21 +53,41 @@ class Inputs:
     replies: str
 
 
+@dataclass
+class Services:
+    """How to reach the geocoders; without ``point`` every request goes to the batch service."""
+
+    batch: geocoder.Transport
+    point: geocoder.Transport | None = None
+    parallel_calls: int = 4
+    chunks_per_write: int = 16  # batch chunks sent between two writes of replies
+    points_per_write: int = 500
+
+
 @dataclass
 class RefreshJob:
     spark: SparkSession
     inputs: Inputs
     store_root: str
-    run_id: str = "daily"
+    run_id: str
+    services: Services | None = None
     reports: dict = field(default_factory=dict)
 
     def __post_init__(self):
         self.store = Store(self.spark, self.store_root)
+        self._begin()
+
+    def _begin(self) -> None:
+        """Settle on the unfinished attempt of this run id, or a new one."""
+        attempt = 0
+        while self.store.done(f"{self.run_id}/{attempt}/finished") is not None:
+            attempt += 1
+        self.attempt = f"{self.run_id}/{attempt}"
 
     # --- step plumbing --------------------------------------------------------------
 
     def _step(self, name: str, body) -> dict:
-        marker = f"{self.run_id}/{name}"
+        marker = f"{self.attempt}/{name}"
         done = self.store.done(marker)
         if done is not None:
             self.reports[name] = done
@@ -108,20 +123,24 @@ class RefreshJob:
             if len(missing) == len(profiles.TEXAS_SOURCES):
                 raise RuntimeError("no Texas source could be read")
             cleaned = self.store.replace(tx_plan.with_addresses(scan), "texas_cleaned")
+            problem = None
             try:
                 permits = self.spark.read.parquet(self.inputs.permits)
-                permits.limit(1).count()
-                lookup = tx_plan.permit_lookup(scan_permits(permits))
+                # Written here, so that damaged data shows now and not in a later step.
+                lookup = self.store.replace(tx_plan.permit_lookup(scan_permits(permits)), "permit_lookup")
             except Exception as err:
-                # An absent or corrupt permit file only disables the permit fill.
-                log.warning("permits unreadable, continuing without permit fill: %s", err)
+                if not any(sign in str(err) for sign in UNREADABLE):
+                    raise
+                # An absent or damaged permit file only disables the permit fill.
+                problem = str(err).splitlines()[0]
+                log.warning("permits unreadable, continuing without permit fill: %s", problem)
                 permits, lookup = None, None
             rec = tx_plan.recover_addresses(cleaned, tx_plan.shop_donors(cleaned), lookup)
             rec = self.store.replace(rec, "texas_recovered")
             gold = self.store.replace(tx_plan.rollup(tx_plan.resolve_locality(rec)), "texas_gold")
             permits_for_audit = permits if permits is not None else self.spark.createDataFrame([], "row_no bigint")
             audit = tx_plan.audit(rec, permits_for_audit, gold).first().asDict()
-            return {"audit": audit, "missing_sources": missing}
+            return {"audit": audit, "missing_sources": missing, "permits_problem": problem}
 
         return self._step("texas", body)
 
@@ -131,31 +150,87 @@ class RefreshJob:
     def _gold_keys(self) -> DataFrame:
         return geo_plan.gold_for_export(self.store.read("florida_gold"), self.store.read("texas_gold"))
 
+    def _requests(self) -> DataFrame:
+        """All stored requests: the given ones and those this job has sent."""
+        own = self.store.read("geocode_requests", REQUEST_SCHEMA)
+        given = read_requests(self.spark, self.inputs.requests)
+        return given.unionByName(own.select(*given.columns))
+
+    def _hits(self) -> DataFrame:
+        given = read_replies(self.spark, self.inputs.replies)
+        own = self.store.read("geocode_replies", REPLY_SCHEMA)
+        return geo_plan.hits_with_keys(self._requests(), given.unionByName(own.select(*given.columns)))
+
+    def _number(self, pending: DataFrame, folder: str) -> dict:
+        """Store this run's requests; returns its number and each state's route and chunks."""
+        known = self._requests().agg(F.max("request_id").alias("id"), F.max("run_id").alias("run")).first()
+        next_id = 0 if known["id"] is None else known["id"] + 1
+        run = 0 if known["run"] is None else known["run"] + 1
+        numbered, requests, sent = geo_plan.number_requests(pending), [], {}
+        for r in geo_plan.route(pending, self.services.point is not None).orderBy("state").collect():  # one row per state
+            if r["route"] == "none":
+                continue
+            size = self.services.points_per_write if r["route"] == "point" else profiles.BATCH_CHUNK_SIZE
+            rows = numbered.where(F.col("state") == r["state"]).withColumns(
+                {"request_id": F.col("request_id") + next_id, "chunk_no": (F.floor(F.col("request_id") / size) + 1).cast("int")}
+            )
+            requests.append(geocoder.request_rows(rows, run, r["route"]))
+            sent[r["state"]] = {"route": r["route"], "chunks": -(-r["pending_keys"] // size)}
+            next_id += r["pending_keys"]
+        if requests:
+            self.store.replace(reduce(DataFrame.unionByName, requests), folder)
+        return {"run": run, "sent": sent}
+
+    def _ask(self, pending: DataFrame) -> None:
+        """Send this run's requests and store the replies, a few chunks at a time."""
+        part = f"run={self.attempt.replace('/', '-')}"
+        plan = self._step("requests", lambda: self._number(pending, f"geocode_requests/{part}"))
+        for state, sent in plan["sent"].items():
+            requests = self.store.read(f"geocode_requests/{part}").where(F.col("state") == state)
+            point = sent["route"] == "point"
+            step = 1 if point else self.services.chunks_per_write
+            for first in range(1, sent["chunks"] + 1, step):
+                some = requests.where(F.col("chunk_no").between(first, first + step - 1))
+
+                def body(some=some, folder=f"geocode_replies/{part}/chunk={state}-{first}"):
+                    if point:
+                        replies = geocoder.send_point_queries(some, self.services.point, plan["run"], self.services.parallel_calls)
+                    else:
+                        payloads = geo_plan.request_payloads(some)
+                        replies = geocoder.send_batch_chunks(payloads, self.services.batch, plan["run"], self.services.parallel_calls)
+                    return {"replies": self.store.replace(replies, folder).count()}
+
+                self._step(f"replies_{state}_{first}", body)
+
     def geocode(self) -> dict:
         """Append newly answered pending keys to the cache; misses stay pending."""
 
+        def per_state(rows: DataFrame) -> dict:
+            return {r["state"]: r["count"] for r in rows.groupBy("state").count().collect()}
+
         def body():
-            hits = geo_plan.hits_with_keys(
-                read_requests(self.spark, self.inputs.requests), read_replies(self.spark, self.inputs.replies)
-            )
-            rows = geo_plan.refresh_rows(self._gold_keys(), self._cache(), hits)
-            staged = self.store.replace(rows, f"_stage/{self.run_id}/geo_cache_refresh")
+            gold = self._gold_keys()
+            pending = self.store.replace(geo_plan.pending_keys(gold, self._cache()), f"_stage/{self.attempt}/pending")
+            if self.services:
+                self._ask(pending)
+            rows = geo_plan.answered_keys(pending, self._hits())
+            staged = self.store.replace(rows, f"_stage/{self.attempt}/geo_cache_refresh")
             appended = staged.withColumn("cached_at", F.current_timestamp())
-            counts = {r["state"]: r["n"] for r in staged.groupBy("state").agg(F.count(F.lit(1)).alias("n")).collect()}
             appended.write.mode("append").partitionBy("state").parquet(self.inputs.cache_append)
-            return {"new_cache_rows": counts}
+            return {"gold_rows": per_state(gold), "pending_keys": per_state(pending), "new_cache_rows": per_state(staged)}
 
         return self._step("geocode", body)
 
     def exports(self) -> dict:
         def body():
-            refreshed = self.store.read(f"_stage/{self.run_id}/geo_cache_refresh")
+            refreshed = self.store.read(f"_stage/{self.attempt}/geo_cache_refresh")
             points = geo_plan.points_after_refresh(self._cache(), refreshed)
             out = {}
             for state, gold_name in (("FL", "florida_gold"), ("TX", "texas_gold")):
                 export = geo_plan.state_export(self.store.read(gold_name), points, state)
+                export = self.store.replace(export, f"export_{state}_rows")
                 path = self.store.export_csv(export, f"export_{state}")
-                out[state] = self.store.read_csv(f"export_{state}", GOLD_SCHEMAS[state]).count()
+                out[state] = export.count()
                 log.info("exported %s rows to %s", out[state], path)
             return {"exported_rows": out}
 
@@ -166,19 +241,18 @@ class RefreshJob:
             exports = {}
             for state in ("FL", "TX"):
                 try:
-                    exports[state] = self.store.read_csv(f"export_{state}", GOLD_SCHEMAS[state])
-                    exports[state].limit(1).count()
+                    exports[state] = self.store.read(f"export_{state}_rows")
                 except AnalysisException:
                     log.warning("state export %s missing, skipped", state)
                     exports[state] = None
             merged = geo_plan.national(exports["FL"], exports["TX"])
             if merged is None:
                 return {"national_rows": 0, "skipped": ["FL", "TX"]}
+            merged = self.store.replace(merged, "national_rows")
             self.store.export_csv(merged, "national")
             points = geo_plan.map_table(exports["FL"], exports["TX"])
             points.write.mode("overwrite").json(self.store.path("map_points"))
-            rows = self.store.read_csv("national", NATIONAL_SCHEMA).count()
-            return {"national_rows": rows, "skipped": [s for s, e in exports.items() if e is None]}
+            return {"national_rows": merged.count(), "skipped": [s for s, e in exports.items() if e is None]}
 
         return self._step("national", body)
 
@@ -187,21 +261,21 @@ class RefreshJob:
 
         The table is replaced, never appended, so compacting twice gives the same rows.
         """
-        hits = geo_plan.hits_with_keys(
-            read_requests(self.spark, self.inputs.requests), read_replies(self.spark, self.inputs.replies)
-        )
-        return self.store.replace(geo_plan.merge_cache(self._cache(), hits), out_name)
+        return self.store.replace(geo_plan.merge_cache(self._cache(), self._hits()), out_name)
 
     def run(self) -> DataFrame:
+        """All steps, resuming a stopped run; a run that has finished is followed by a new one."""
+        self._begin()
         self.florida()
         self.texas()
         self.geocode()
         self.exports()
         self.national()
+        self.store.mark_done(f"{self.attempt}/finished", {})
         return self.national_table()
 
     def national_table(self) -> DataFrame:
-        return self.store.read_csv("national", NATIONAL_SCHEMA)
+        return self.store.read("national_rows")
 
 
 def inputs_from_tables(tables_dir: str, store_root: str) -> Inputs:
@@ -218,9 +292,11 @@ def inputs_from_tables(tables_dir: str, store_root: str) -> Inputs:
     )
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole refresh into a fresh folder under the checkpoint root and return
-    the national table it published."""
-    root = run_folder(spark, "daily-refresh")
-    job = RefreshJob(spark, inputs_from_tables(tables_dir, root), root)
-    return job.run()
+def daily_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None, run_id: str = "daily") -> DataFrame:
+    """Run the whole refresh and return the national table it published.
+
+    A call with the folder and run id of a stopped run resumes it. Without a folder, the
+    run gets a fresh one under the checkpoint root.
+    """
+    root = store_root or run_folder(spark, "daily-refresh")
+    return RefreshJob(spark, inputs_from_tables(tables_dir, root), root, run_id).run()

@@ -48,16 +48,6 @@ class Store:
         )
         return path
 
-    def read_csv(self, name: str, schema: str) -> DataFrame:
-        return (
-            self.spark.read.schema(schema)
-            .option("header", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(self.path(name))
-        )
-
     def mark_done(self, step: str, report: dict) -> None:
         payload = json.dumps(report, sort_keys=True, default=str)
         marker = self.spark.createDataFrame([(step, payload)], "step string, report string").coalesce(1)
