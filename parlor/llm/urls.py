@@ -2,7 +2,7 @@
 
 A page's own URL is judged by rules of a host and a path. Pages without a rule take over the
 decisions of their aliases: URLs tied by redirects or canonical links, directly or through
-others, are one resource. If any of its URLs is allowed by a rule the resource is allowed,
+others, are one resource, whether or not each is a page itself. If any of its URLs is allowed by a rule the resource is allowed,
 else if any is blocked it is blocked, else it is allowed. Only column expressions, joins and
 aggregates are used.
 """
@@ -37,6 +37,7 @@ RULES = (
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)(\??[^#]*)"
 _CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
+_BASE = r"(?is)<base\b[^>]*\bhref\b[^>]*>"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 
 
@@ -67,25 +68,44 @@ def _resource(url: Column) -> Column:
     return F.xxhash64(host_of(url), F.rtrim(path_of(url), F.lit("/")), _part(url, 3))
 
 
+def _straight(path: Column) -> Column:
+    """A path from the host on, with its . and .. steps taken."""
+    step = lambda done, part: (
+        F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part)))
+    )
+    taken = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    return F.when(path.contains("/."), F.concat(taken, F.when(path.rlike(r"/\.\.?\z"), "/").otherwise(""))).otherwise(path)
+
+
 def _absolute(link: Column, url: Column) -> Column:
-    """A link's target; null if it is empty or relative to the page's own path."""
+    """Where a link leads from ``url``; null if to no host, as with mailto:."""
     link = F.replace(link, F.lit("&amp;"), F.lit("&"))
+    own = F.regexp_extract(link, r"^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)", 1))
+    path = F.when(own == "", path_of(url)).when(own.startswith("/"), own).otherwise(F.concat(folder, own))
     return (
-        F.when(link.contains("://"), link)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.lit("http://"), host_of(url), link))
+        .when(link.startswith("#"), url)
+        .when(~link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.concat(F.lit("http://"), host_of(url), _straight(path), F.substr(link, F.length(own) + 1)))
     )
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (a, b) between resources, from canonical links and refresh redirects in ``html``."""
-    canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    """Links between resources (a, b), from canonical links and refresh redirects in ``html``, with b's host and path."""
+    href = r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+    canonical = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), href, 1)
     refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    base = F.regexp_extract(F.regexp_extract("html", _BASE, 0), href, 1)
     targets = pages.where(F.col("url").contains("://")).select(
-        "url", F.explode(F.filter(F.array(canonical, refresh), lambda link: link != "")).alias("link")
+        "url", "html", F.explode(F.filter(F.array(canonical, refresh), lambda link: link != "")).alias("link")
     )
-    found = targets.select("url", _absolute(F.col("link"), F.col("url")).alias("target")).where("target is not null")
-    return found.select(_resource(F.col("url")).alias("a"), _resource(F.col("target")).alias("b")).where("a != b")
+    based = targets.select("url", "link", F.coalesce(F.when(base != "", _absolute(base, F.col("url"))), "url").alias("base"))
+    found = based.select("url", _absolute(F.col("link"), F.col("base")).alias("target")).where("target is not null")
+    target = F.col("target")
+    return found.select(_resource(F.col("url")).alias("a"), _resource(target).alias("b"), host_of(target).alias("host"), path_of(target).alias("path"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -98,9 +118,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ruled = parts.withColumn("own", longest_rule(F.col("host"), F.col("path"), rules)).withColumn(
         "resource", F.when(F.col("url").contains("://"), _resource(F.col("url")))
     ).drop("url")
-    aliases = component_of(alias_links(pages)).select(F.col("vertex").alias("resource"), "component")
+    links = materialize(alias_links(pages))
+    aliases = component_of(links.select("a", "b").where("a != b")).select(F.col("vertex").alias("resource"), "component")
 
-    decided = ruled.where("own is not null and resource is not null").groupBy("resource").agg(
+    targets = links.select(F.col("b").alias("resource"), longest_rule(F.col("host"), F.col("path"), rules).alias("own"))
+    named = ruled.select("resource", "own").unionByName(targets)
+    decided = named.where("own is not null and resource is not null").groupBy("resource").agg(
         F.min("own.verdict").alias("verdict")  # allow comes before block
     )
     grouped = split_join(decided, aliases, "resource", "left").withColumn("component", F.coalesce("component", "resource"))

@@ -52,5 +52,25 @@ def test_decisions_reach_aliases(spark):
     assert found == [(1, "block"), (2, "block"), (3, "block"), (4, "allow"), (5, "allow"), (6, "block"), (7, "allow"), (8, "allow"), (8, "allow")]
 
 
+def test_rules_hold_for_targets_that_are_no_pages(spark):
+    link = '<link rel=canonical href="%s">'
+    rows = [
+        (1, "http://a.net/1", link % "http://w.com/de/x", "block"),
+        (2, "http://example.org/es/2", link % "http://x.org/", "block"),  # its own rule comes first
+        (3, "http://b.net/3", link % "http://w.com/de/z", "allow"),  # tied to an allowed target by the next page
+        (4, "http://b.net/4", link % "http://w.com/de/z" + "<meta http-equiv=refresh content='0;url=http://x.org/4'>", "allow"),
+        (5, "http://w.com/it/a/5", link % "../../de/./5?a=http://x.org/", "block"),
+        (6, "http://w.com/6", link % "de/6", "block"),
+        (7, "http://w.com", link % "de/7", "block"),
+        (8, "http://w.com/de", link % "de/", "block"),  # the same resource but for the slash
+        (9, "http://c.net/9", '<base href="//w.com/de/">' + link % "9", "block"),
+        (10, "http://c.net/10", link % "mailto:someone@w.com/de/", "allow"),
+        (11, "http://c.net/11", link % "#w.com/de/", "allow"),
+        (12, "http://w.com/it/12", link % "../de/12/..", "block"),
+    ]
+    found = urls.judge_urls(spark.createDataFrame([(*r[:3], "x", 1) for r in rows], SCHEMA)).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(r[0], r[3]) for r in rows]
+
+
 def test_no_rows(spark):
     assert urls.judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
