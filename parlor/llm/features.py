@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parlor.llm.words import Texts, text_chunks
+from parlor.operators.skew import split_join
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -87,12 +88,14 @@ def sampled(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
-    """Texts (label string, text) of about ``limit`` documents with a non-null value in ``labels[column]``.
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int | None = None) -> DataFrame:
+    """Texts (label string, text) of the documents with a non-null value in ``labels[column]``, or of about ``limit``.
 
-    A document labelled several times has its greatest label. The sampled labels are sent to
+    A document labelled several times has its greatest label. Sampled labels are sent to
     the documents, whose texts need no shuffle; ``limit`` bounds what is sent.
     """
     known = labels.where(F.col(column).isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(column).cast("string").alias("label"))
+    if limit is None:
+        return split_join(docs.select("doc_id", "text"), known, "doc_id").select("label", "text")
     return docs.select("doc_id", "text").join(F.broadcast(sampled(known, "doc_id", limit)), "doc_id").select("label", "text")

@@ -23,7 +23,6 @@ from parlor.llm.words import GAPS, Texts, find_words, hash_slices, hash_windows,
 
 GRAM = 3
 BUCKET_BITS = 16
-TRUSTED_SAMPLE = 20_000  # labelled documents that the trusted multinomial is estimated from
 THRESHOLD = -0.5  # mean log ratio a gram
 
 _SYMBOLS = np.zeros(256, dtype=bool)
@@ -118,4 +117,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict for every document; documents labelled as good quality are the trusted ones."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").where("quality = 1")
-    return judge(docs, labelled_texts(docs, labels, "quality", TRUSTED_SAMPLE)).drop("text")
+    return judge(docs, labelled_texts(docs, labels, "quality")).drop("text")

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parlor.llm import language, quality, toxicity
 from parlor.llm.documents import read_documents
@@ -51,6 +52,16 @@ def test_nothing_known_and_no_rows(spark, operator):
     assert run(spark.createDataFrame([], SCHEMA), nothing).count() == 0
 
 
+def test_all_trusted_documents_count(spark, scratch):
+    rare = " ".join(f"λέξη{i % 7}" for i in range(400))
+    text = F.when(F.col("doc_id") % 15_000 == 1, rare).otherwise(F.concat(F.lit("plain words stand here "), F.col("doc_id")))
+    docs = spark.range(45_000).withColumnRenamed("id", "doc_id").withColumn("text", text)
+    docs.select("*", F.lit("x").alias("lang"), F.lit("y").alias("source"), F.length("text").alias("n_chars")).write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    found = quality.document_quality(spark, scratch)
+    assert found.agg(F.max(F.abs("likeness"))).first()[0] < 1e-9  # trusted texts and all texts are the same
+
+
 def test_junk_is_told_from_prose(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     found = quality.document_quality(spark, f"{data_root}/sf0.1").where("not base_failed").join(labels, "doc_id").toPandas()
