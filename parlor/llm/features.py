@@ -88,6 +88,14 @@ def sampled(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def sampled_by_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` of the rows of each label, or all if it has fewer: those whose key hashes lowest."""
+    share = F.least(F.lit(1.0), F.lit(limit) / F.count(F.lit(1)))
+    shares = rows.groupBy("label").agg(share.alias("_share"))  # one row a label
+    lowest = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
+    return rows.join(F.broadcast(shares), "label").where(lowest).select(*rows.columns)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int | None = None) -> DataFrame:
     """Texts (label string, text) of the documents with a non-null value in ``labels[column]``, or of about ``limit``.
 

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlor.llm.documents import in_training_fold, packed, read_documents, unpacked
-from parlor.llm.features import LOWER, count_buckets, gram_buckets, gram_counts, gram_sums, inner_grams, sampled
+from parlor.llm.features import LOWER, count_buckets, gram_buckets, gram_counts, gram_sums, inner_grams, sampled_by_label
 from parlor.llm.words import Texts, chunked
 
 GRAM = 3
 BUCKET_BITS = 15
-SAMPLE = 20_000  # labelled documents that the classifiers are fitted to
+SAMPLE = 20_000  # labelled documents of each language that the classifiers are fitted to
 EVIDENCE = 60  # grams that count as independent; more of them only make their mean surer
 AMBIGUOUS = 0.6  # score below which two languages are hard to tell apart
 UNDETERMINED = "und"
@@ -109,5 +109,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the documents is held out from learning."""
     docs = read_documents(spark, tables_dir)
     known = docs.where(in_training_fold() & F.col("lang").isNotNull()).select("doc_id", F.col("lang").alias("label"), "text")
-    found = identify(docs.select("doc_id", "text"), sampled(known, "doc_id", SAMPLE))
+    found = identify(docs.select("doc_id", "text"), sampled_by_label(known, "doc_id", SAMPLE))
     return found.select("doc_id", (~in_training_fold()).alias("held_out"), "lang_pred", "score", "ambiguous")

@@ -82,6 +82,15 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert found.score.between(0, 1).all()
 
 
+def test_rare_languages_are_learnt(spark, scratch, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE", 20)
+    rows = [(i, "λέξεις που στέκουν εδώ" if i % 250 == 7 else f"plain words stand here {i}", "el" if i % 250 == 7 else "en") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    docs.select("*", F.lit("y").alias("source"), F.length("text").alias("n_chars")).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.lang_pred for r in language.document_languages(spark, scratch).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_texts_without_letters_have_no_language(spark):
     known = spark.createDataFrame([("en", "the words"), ("de", "die Wörter")], "label string, text string")
     found = {r.doc_id: r.lang_pred for r in language.identify(table(spark, ODD), known).collect()}
