@@ -37,18 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must point at storage every executor can reach. Only a
-    local-mode session without the setting gets a fresh folder of its own.
+    local-mode session without the setting gets a fresh folder of its own. Spark adds a
+    subfolder whenever the folder is set, so it is set once a session.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="parlor-ckpt-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not root:
+            if not (context.master or "").startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            root = tempfile.mkdtemp(prefix="parlor-ckpt-")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
