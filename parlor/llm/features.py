@@ -96,14 +96,37 @@ def sampled_by_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.join(F.broadcast(shares), "label").where(lowest).select(*rows.columns)
 
 
+ID_BITS = 1 << 27  # size of the map below: 16 MB, however many ids there are
+
+
+def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be among ``ids``: all that are, and some others.
+
+    A map with one bit for every hash value is sent to the rows, so they are thinned out
+    where they are read, before an exact join moves them. Its size is fixed; the more ids
+    there are, the more other rows it lets through.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(ID_BITS)) + 1
+    maps = ids.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_map")
+    )
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_map", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(maps), "_part")
+    return placed.where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(*rows.columns)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int | None = None) -> DataFrame:
     """Texts (label string, text) of the documents with a non-null value in ``labels[column]``, or of about ``limit``.
 
     A document labelled several times has its greatest label. Sampled labels are sent to
-    the documents, whose texts need no shuffle; ``limit`` bounds what is sent.
+    the documents, whose texts need no shuffle; ``limit`` bounds what is sent. Without a limit
+    labels and texts are joined by shuffles at every size, and only texts that are likely
+    to have a label are moved.
     """
     known = labels.where(F.col(column).isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(column).cast("string").alias("label"))
     if limit is None:
-        return split_join(docs.select("doc_id", "text"), known, "doc_id").select("label", "text")
+        texts = possibly_among(docs.select("doc_id", "text"), known, "doc_id")
+        return split_join(texts, known.hint("merge"), "doc_id").select("label", "text")
     return docs.select("doc_id", "text").join(F.broadcast(sampled(known, "doc_id", limit)), "doc_id").select("label", "text")

@@ -5,7 +5,9 @@ such a limit cuts off goes to the other sources by weight. The mix is counted in
 equal size. Blocks are allotted to sources, and each source's blocks to its shards, by
 highest quotients: a party with k blocks bids its size divided by 2 k + 1 for the next.
 Within a shard, documents are lined up in a seeded order and the shard's blocks are taken
-from the front, beginning again at the end of the line.
+from the front, beginning again at the end of the line. The mixed corpus has whole documents
+only: one in which a shard's blocks end is taken or left out, and what that adds or lacks is
+made up for in the source's other shards.
 
 The number of shards and the words in a shard both grow with the square root of the corpus,
 so neither the table of quotas nor any one shard becomes large, and a source that holds a
@@ -16,19 +18,18 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parlor.llm.documents import packed, read_documents, row_key, unpacked, with_text
+from parlor.llm.documents import packed, read_documents, row_key, unpacked
 from parlor.llm.words import GAP
 from parlor.session import materialize
 
-BLOCK_WORDS = 4  # only a shard's last block can end inside a document
+BLOCK_WORDS = 4
 WEIGHTS = (5, 2, 1)
 SEED = 20
 
-_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-
 
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
@@ -80,12 +81,36 @@ def apportion(parties: DataFrame, group: list[str], key: list[str], size: str, s
     return joined.withColumn("quota", F.col("_sure") + F.coalesce("_won", F.lit(0))).select(*parties.columns, "quota")
 
 
-def shares(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = 3, seed: int = SEED) -> DataFrame:
+def settle_edges(edges: DataFrame) -> DataFrame:
+    """Which documents to take whole of those in which a shard's blocks end.
+
+    ``edges`` has group, shard, size and part, the words up to the end of the blocks; there is one
+    row a shard. A source owes the sum of its parts: documents that fit into what is still owed are
+    taken, then the best fitting of the others if that brings the total nearer.
+    """
+
+    def settle(own: pd.DataFrame) -> pd.DataFrame:
+        own, owed, taken = own.sort_values("shard"), int(own["part"].sum()), []
+        sizes = own["size"].tolist()
+        for size in sizes:
+            taken.append(size <= owed)
+            owed -= size * taken[-1]
+        miss, last = min((abs(owed - size), i) for i, size in enumerate(sizes) if not taken[i])  # parts are shorter than documents
+        taken[last] = miss < owed
+        return own[["group", "shard"]].assign(edge_taken=taken)
+
+    return edges.groupBy("group").applyInPandas(settle, "group string, shard long, edge_taken boolean")
+
+
+def shares(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = 3, seed: int = SEED, whole: bool = False
+) -> DataFrame:
     """How many of its words, repeats counted, the mix takes from each document.
 
     Returns doc_id, row_key, size, source_size, target (of the document's source) and taken,
-    at most ``repeats`` times size. A null source is a source of its own; a null or empty text
-    has size 0 and gives nothing. The same rows always give the same mix.
+    at most ``repeats`` times size. With ``whole``, taken is a multiple of size; sources of few
+    documents then miss their target by up to half a document. A null source is a source of its own; a null or
+    empty text has size 0 and gives nothing. The same rows always give the same mix.
     """
     # A null source is told from one with an empty name.
     group = F.concat(F.when(F.col("source").isNull(), "-").otherwise("+"), F.coalesce("source", F.lit("")))
@@ -110,23 +135,23 @@ def shares(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = 3
     quota = F.least(F.col("quota"), F.lit(repeats) * F.col("shard_size"))
     rounds = F.when(F.col("shard_size") > 0, F.floor(quota / F.col("shard_size"))).otherwise(0)
     part = F.greatest(F.lit(0), F.least("size", quota - rounds * F.col("shard_size") - F.col("begins")))
-    taken = (rounds * F.col("size") + part).cast("bigint")
-    return placed.select("doc_id", "row_key", "size", "source_size", "target", taken.alias("taken"))
+    own = ["doc_id", "row_key", "size", "source_size", "target"]
+    if not whole:
+        return placed.select(*own, (rounds * F.col("size") + part).cast("bigint").alias("taken"))
+    placed = materialize(placed.select(*own, "group", "shard", rounds.alias("rounds"), part.cast("bigint").alias("part")))
+    cut = (F.col("part") > 0) & (F.col("part") < F.col("size"))
+    edges = settle_edges(placed.where(cut).select("group", "shard", "size", "part"))
+    more = F.when(cut, F.col("edge_taken")).otherwise(F.col("part") > 0).cast("int")
+    taken = (F.col("size") * (F.col("rounds") + more)).cast("bigint")
+    return placed.join(edges, ["group", "shard"], "left").select(*own, taken.alias("taken"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = 3, seed: int = SEED) -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``.
-
-    A document comes as often as the mix takes it whole; where a shard's last block ends inside
-    a document, one more row has the words up to there, white space included.
-    """
-    taken = shares(docs, weights, repeats, seed).groupBy("row_key").agg(F.sum("taken").alias("taken"), F.first("size").alias("size"))
+    """The mixed corpus, with the columns of ``docs``: every document as often as the mix takes it."""
+    taken = shares(docs, weights, repeats, seed, whole=True).groupBy("row_key").agg(F.sum("taken").alias("taken"), F.first("size").alias("size"))
     rows = packed(docs).dropDuplicates(["row_key"]).join(taken.where("taken > 0"), "row_key")
-    whole, part = F.floor(F.col("taken") / F.col("size")).cast("int"), (F.col("taken") % F.col("size")).cast("int")
-    head = F.array_join(F.slice(F.split("text", _WORD_END), F.lit(1), part), "")  # each piece holds one word
-    texts = F.concat(F.array_repeat("text", whole), F.when(part > 0, F.array(head)).otherwise(F.array().cast("array<string>")))
-    copies = rows.select("rest", F.explode(texts).alias("text"))
-    return with_text(unpacked(copies, docs), F.col("text"))
+    times = F.floor(F.col("taken") / F.col("size")).cast("int")
+    return unpacked(rows.select("text", "rest", F.explode(F.array_repeat(F.lit(0), times))), docs)
 
 
 def document_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

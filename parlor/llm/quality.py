@@ -2,7 +2,8 @@
 
 The likeness is the log-likelihood ratio of a text's hashed three-byte grams under two
 multinomials, one over documents that people marked as good, one over the whole raw corpus,
-divided by the number of grams. Ordinary prose scores about zero whatever its length; text
+divided by the number of grams. The trusted counts are smoothed towards the raw ones: without
+trusted documents the two are equal, and a few of them say little about any text. Ordinary prose scores about zero whatever its length; text
 made of what trusted documents hardly hold scores far below. Every text is judged by the
 same fixed threshold.
 """
@@ -24,6 +25,7 @@ from parlor.llm.words import GAPS, Texts, find_words, hash_slices, hash_windows,
 GRAM = 3
 BUCKET_BITS = 16
 THRESHOLD = -0.5  # mean log ratio a gram
+PRIOR = 1 << 17  # grams, spread like those of the raw corpus, that are added to the trusted ones
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -39,11 +41,13 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def likeness_table(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of each gram bucket between ``trusted`` texts (label, text) and all documents."""
-    logs = []
-    for rows in (trusted, docs.select(F.lit("all").alias("label"), "text")):
-        counts = sum(count_buckets(rows, _grams, 1 << BUCKET_BITS).values(), np.zeros(1 << BUCKET_BITS)) + 1
-        logs.append(np.log(counts / counts.sum()))
-    return logs[0] - logs[1]
+    count = lambda rows: sum(count_buckets(rows, _grams, 1 << BUCKET_BITS).values(), np.zeros(1 << BUCKET_BITS))
+    raw, good = count(docs.select(F.lit("all").alias("label"), "text")), count(trusted)
+    ratio, seen = np.zeros(1 << BUCKET_BITS), raw > 0  # no document asks for the others
+    raw = raw[seen] / raw.sum()
+    good = good[seen] + PRIOR * raw
+    ratio[seen] = np.log(good / good.sum()) - np.log(raw)
+    return ratio
 
 
 def _again(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +95,8 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     counts lines with a word that equal an earlier line, n_repeat_words the words in
     three-word windows found twice or more in the text. A text fails the base rules with
     fewer than 50 words or over half of them repeated; a null or empty one has no words and
-    fails. Others are kept if their likeness reaches ``threshold``.
+    fails. Others are kept if their likeness reaches ``threshold``. With nothing trusted every
+    likeness is 0 and the base rules alone decide. Repeated rows are each judged.
     """
     rows = packed(docs)
     spark = docs.sparkSession
@@ -110,7 +115,7 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     measured = rows.mapInArrow(run, schema)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("likeness") >= threshold))
-    return unpacked(judged, docs, [*COUNTS, "likeness", "base_failed", "kept"])
+    return unpacked(judged, docs, [*COUNTS, "base_failed", "kept", "likeness"])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def test_seats_go_to_highest_quotients(spark):
         assert [found[g][i] for i in range(len(sizes))] == won
 
 
-def test_mixed_corpus_has_the_words_taken(spark):
+def test_mixed_corpus_has_whole_documents(spark):
     rows = made_up_rows(3)
     docs = spark.createDataFrame(rows + rows[:3], SCHEMA)
     mixed = mixture.mix(docs)
@@ -86,10 +86,18 @@ def test_mixed_corpus_has_the_words_taken(spark):
     got, want = Counter(), Counter()
     for r in mixed.collect():
         got[r.doc_id] += len(words_of(r.text))
-        assert next(t for i, t, *_ in rows if i == r.doc_id).startswith(r.text)
-    for r in mixture.shares(docs).where("taken > 0").collect():
+        assert next(t for i, t, *_ in rows if i == r.doc_id) == r.text
+    taken, target, longest = Counter(), {}, Counter()
+    source = {i: s for i, _, s, *_ in rows}
+    for r in mixture.shares(docs, whole=True).collect():
         want[r.doc_id] += r.taken
-    assert got == want
+        assert r.taken <= 3 * r.size and r.taken % max(r.size, 1) == 0
+        taken[source[r.doc_id]] += r.taken
+        target[source[r.doc_id]] = r.target
+        longest[source[r.doc_id]] = max(longest[source[r.doc_id]], r.size)
+    assert got == +want
+    for name, words in target.items():
+        assert abs(taken[name] - words) <= longest[name] / 2 + 8
 
 
 def test_empty_and_wordless_tables(spark):

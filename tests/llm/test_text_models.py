@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parlor.llm import language, quality, toxicity
 from parlor.llm.documents import read_documents
+from parlor.llm.features import possibly_among
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, kept int, label string"
 ODD = [None, "", " \n", "a", "é\n\né\né \né", "# | <b>\n" * 30, "x" * 40_000, "a b c a b c\r\na b c", "1 2 3", "one two\nthree\none two\n\n"]
@@ -62,6 +63,34 @@ def test_all_trusted_documents_count(spark, scratch):
     assert found.agg(F.max(F.abs("likeness"))).first()[0] < 1e-9  # trusted texts and all texts are the same
 
 
+def test_base_rules_decide_when_nothing_is_trusted(spark):
+    prose = table(spark, [*ODD, *(" ".join(f"word{i * k % 97}" for i in range(80)) for k in range(1, 30))])
+    found = quality.judge(prose, spark.createDataFrame([], "label string, text string")).collect()
+    assert max(abs(r.likeness) for r in found) < 1e-9 and {r.kept for r in found} == {True, False}
+    assert all(r.kept != r.base_failed for r in found)
+
+
+def test_likeness_matches_plain_version(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["ab", "Abc", "é", "zz", "q"], k=rng.randrange(1, 60))) for _ in range(40)] + ["", None, "ab"]
+    trusted = [t for t in texts[:20] if t]
+    grams = lambda text: [(text or "").encode()[i : i + 3] for i in range(len((text or "").encode()) - 2)]
+    raw, good = (Counter(g for t in own for g in grams(t)) for own in (texts, trusted))
+    total, prior = sum(raw.values()), quality.PRIOR
+    ratio = {g: np.log((good[g] + prior * n / total) / (sum(good.values()) + prior)) - np.log(n / total) for g, n in raw.items()}
+    found = quality.judge(table(spark, texts), spark.createDataFrame([("1", t) for t in trusted], "label string, text string"))
+    for r in found.collect():
+        own = [ratio[g] for g in grams(texts[r.doc_id])]
+        assert r.likeness == pytest.approx(sum(own) / max(len(own), 1), abs=1e-9)
+
+
+def test_only_labelled_texts_are_moved(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "cast(id as string) as text").union(spark.createDataFrame([(None, "x")], "doc_id bigint, text string"))
+    ids = spark.range(0, 20_000, 7).selectExpr("id as doc_id")
+    found = {r.doc_id for r in possibly_among(docs, ids, "doc_id").collect()}
+    assert found >= set(range(0, 20_000, 7)) and len(found) < 2900
+
+
 def test_junk_is_told_from_prose(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     found = quality.document_quality(spark, f"{data_root}/sf0.1").where("not base_failed").join(labels, "doc_id").toPandas()
