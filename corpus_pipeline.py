@@ -1,7 +1,7 @@
 """From raw documents to training tokens, stage by stage.
 
 Each stage takes the documents that the one before has kept, written as Parquet and read
-again, so a run can be inspected and resumed between any two of them.
+again, so a run can be inspected, and one that was stopped goes on after its last finished stage.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parlor.llm import mixture, repeats, simhash, tokens, toxicity
 from parlor.llm.documents import read_documents
 from parlor.session import run_folder
+from parlor.sources.store import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,11 +49,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table; each result is a folder below the shared checkpoint folder."""
-    folder = run_folder(spark, "corpus")
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents table; each result is a table in ``folder``.
+
+    Stages already finished in that folder are not repeated. Without one, the run gets a new
+    folder below the shared checkpoint folder.
+    """
+    store = Store(spark, folder or run_folder(spark, "corpus"))
     docs = read_documents(spark, tables_dir)
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if store.done(name) is None:
+            store.replace(stage(spark, docs, tables_dir), name)
+            store.mark_done(name, {})
+        docs = store.read(name)
     return docs
