@@ -96,7 +96,7 @@ def sampled_by_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.join(F.broadcast(shares), "label").where(lowest).select(*rows.columns)
 
 
-ID_BITS = 1 << 27  # size of the map below: 16 MB, however many ids there are
+ID_BITS = 1 << 25  # size of the map below: 4 MB, however many ids there are
 
 
 def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
@@ -128,5 +128,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int |
     known = known.groupBy("doc_id").agg(F.max(column).cast("string").alias("label"))
     if limit is None:
         texts = possibly_among(docs.select("doc_id", "text"), known, "doc_id")
-        return split_join(texts, known.hint("merge"), "doc_id").select("label", "text")
+        found = split_join(texts, known.hint("merge"), "doc_id").select("label", "text")
+        # Counts are added up in each task, so fewer, longer tasks leave less to shuffle.
+        return found.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
     return docs.select("doc_id", "text").join(F.broadcast(sampled(known, "doc_id", limit)), "doc_id").select("label", "text")
