@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parlor.functions.csv import split_record
+from parlor.functions.exchange import finite, reply_points
 
 POINT_REPLY_SCHEMA = "struct<features: array<struct<center: array<double>>>>"
 
@@ -29,37 +29,13 @@ def point_query(address: Column, city: Column, state: Column, zip5: Column) -> C
     return percent_encode(text)
 
 
-def _finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-
-
 def batch_reply_hits(replies: DataFrame) -> DataFrame:
     """Hits of batch replies: one row per matched line with request_id, run_id, lat, lon.
 
-    A line is a hit when its first field is an integer, its third is exactly 'Match'
-    and its sixth splits on commas into exactly two finite numbers, longitude first.
-    Other lines drop alone; the rest of the reply is kept.
+    Lines that don't match or can't be read drop alone; the rest of the reply is kept.
     """
-    lines = replies.where(F.col("provider") == "batch").select(
-        "run_id", F.explode(F.split(F.col("body"), "\r?\n")).alias("line")
-    )
-    fields = lines.select("run_id", split_record(F.col("line")).alias("f"))
-    coords = F.split(F.get(F.col("f"), 5), ",", -1)
-    parsed = fields.select(
-        "run_id",
-        F.expr("try_cast(get(f, 0) as bigint)").alias("request_id"),
-        F.get(F.col("f"), 2).alias("status"),
-        F.size(coords).alias("parts"),
-        F.expr("try_cast(get(split(get(f, 5), ',', -1), 0) as double)").alias("lon"),
-        F.expr("try_cast(get(split(get(f, 5), ',', -1), 1) as double)").alias("lat"),
-    )
-    return parsed.where(
-        F.col("request_id").isNotNull()
-        & (F.col("status") == "Match")
-        & (F.col("parts") == 2)
-        & _finite(F.col("lat"))
-        & _finite(F.col("lon"))
-    ).select("request_id", "run_id", "lat", "lon")
+    batch = replies.where(F.col("provider") == "batch")
+    return batch.select("run_id", F.inline(reply_points(F.col("body")))).select("request_id", "run_id", "lat", "lon")
 
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -79,8 +55,8 @@ def point_reply_hits(replies: DataFrame) -> DataFrame:
     lat = F.get(center, 1)
     return parsed.select("request_id", "run_id", lat.alias("lat"), lon.alias("lon")).where(
         F.col("request_id").isNotNull()
-        & _finite(F.col("lat"))
-        & _finite(F.col("lon"))
+        & finite(F.col("lat"))
+        & finite(F.col("lon"))
         & (F.col("lat") != 0)
     )
 

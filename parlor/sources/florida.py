@@ -39,13 +39,14 @@ def _keep_parsed(lines: DataFrame, record, keep) -> DataFrame:
 
     The record is exploded from a one-element array filtered by ``keep``, so a line
     yields zero or one row from a single evaluation of the parse; a plain filter on
-    the parsed columns would be pushed below the parse and evaluate it twice.
+    the parsed columns would be pushed below the parse and evaluate it twice. Other columns
+    of the lines, such as a run date, stay.
     """
     rec = let(
         F.decode(F.col("line"), ENCODING),
         lambda text: let(F.transform(split_record(text), missing_to_null), lambda f: record(text, f)),
     )
-    return lines.select("line_no", "source_file", F.inline(F.filter(F.array(rec), keep)))
+    return lines.select(*[c for c in lines.columns if c != "line"], F.inline(F.filter(F.array(rec), keep)))
 
 
 def positional(lines: DataFrame) -> DataFrame:
@@ -66,8 +67,9 @@ def parse_extract(lines: DataFrame) -> DataFrame:
 
 def named(raw: DataFrame) -> DataFrame:
     """Named fields of the positional raw table (f00..f15)."""
+    fields = {f"f{i:02d}" for i in range(FIELD_COUNT)}
     return raw.select(
-        "line_no", "source_file", *[F.col(f"f{i:02d}").alias(name) for i, name in NAMED_POSITIONS.items()]
+        *[c for c in raw.columns if c not in fields], *[F.col(f"f{i:02d}").alias(name) for i, name in NAMED_POSITIONS.items()]
     )
 
 

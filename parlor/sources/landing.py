@@ -1,28 +1,38 @@
-"""Landing of the raw extract files into the tables the pipeline reads.
-
-Florida extracts are headerless Latin-1 CSV files; each line is landed as its raw bytes
-so parsing (and the field count that decides quarantine) happens in one place. Texas
-extracts are Latin-1 CSV files with a header whose names differ from ours; the permit
-file is UTF-8 CSV with a header. Load order is kept as an increasing row number:
-sources in the order given, then file order. A source that cannot be read is skipped
-and reported; no readable source at all is an error.
+"""Landing of downloaded extract files as records, one table per dataset.
+
+Every file is held whole in a binary column, since only its own text tells where its records
+end: values in quotes may hold line breaks. The task that reads a file also cuts it into runs
+of a fixed number of records, in one pass; the runs are then dealt to all tasks, which split
+them into values. As every run but a file's last has equally many records, a record's number
+follows from its place, and no window is needed to keep the load order.
+
+Florida and Texas files are Latin-1, permit files UTF-8; all but Florida's have a header, whose
+names place the values in any column order. A file in which a quote is never closed has no
+trustworthy record and is left out whole; records with more values than their header are
+dropped. Both are reported.
 """
 
 from __future__ import annotations
 
 import logging
-import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parlor.functions.address import let
+from parlor.functions.csv import split_record
+from parlor.functions.records import first_record, record_runs, split_records, without_leading_blanks
+from parlor.functions.text import missing_to_null
 from parlor.profiles import TEXAS_TEXT_COLUMNS
+from parlor.sources.florida import ENCODING, FIELD_COUNT
 
 log = logging.getLogger("parlor.landing")
 
-# Header names of the Texas extract columns the pipeline uses, mapped to our names.
-# Any other header is named by rule: lower case, runs of other characters as "_".
+FILES_SCHEMA = "file_no bigint, dataset string, source_file string, content binary"
+
+# Header names of the Texas columns the pipeline uses, mapped to the landed table's.
 TEXAS_HEADERS = {
     "LICENSE TYPE": "license_type",
     "LICENSE SUBTYPE": "license_subtype",
@@ -42,108 +52,181 @@ PERMIT_HEADERS = {
     "Outlet City": "outlet_city",
     "Outlet Zip Code": "outlet_zip_code",
 }
-_RANK_SHIFT = 56
+HEADERS = {"texas": TEXAS_HEADERS, "permits": PERMIT_HEADERS}
+LICENSES = ("florida", "texas")
+
+RUN_RECORDS = 2000
+
+
+# --- files --------------------------------------------------------------------------------
+
+
+def read_files(spark: SparkSession, dataset: str, sources: dict[str, str]) -> tuple[DataFrame, list[str]]:
+    """The files of one dataset (source name to path) in load order, and the sources that can't be read."""
+    parts, skipped = [], []
+    for number, (name, path) in enumerate(sources.items(), start=1):
+        try:
+            found = spark.read.format("binaryFile").load(path)
+        except (AnalysisException, OSError) as err:
+            log.warning("source %s skipped: %s", name, err)
+            skipped.append(name)
+            continue
+        parts.append(found.select(F.lit(number).cast("bigint").alias("file_no"), F.lit(dataset).alias("dataset"), F.lit(name).alias("source_file"), "content"))
+    if not parts:
+        return spark.createDataFrame([], FILES_SCHEMA), skipped
+    return reduce(DataFrame.unionByName, parts), skipped
+
 
+# --- records ------------------------------------------------------------------------------
 
-def _load_order(rank: int) -> F.Column:
-    """Increasing number in load order: the source rank above the position in the scan.
 
-    Partitions of a file scan follow file offsets, so the scan's increasing id follows
-    file order; it is not dense, only ordered, which is all first-wins lookups need.
+def _is(dataset: str) -> Column:
+    return F.col("dataset") == dataset
+
+
+def _places(header: Column, headers: dict[str, dict[str, str]]) -> Column:
+    """Where in a record the wanted values stand, -1 for names that the header lacks."""
+    found = F.sequence(F.lit(0), F.lit(FIELD_COUNT - 1))
+    for dataset, names in headers.items():
+        own = F.array(*[(F.array_position(header, F.lit(name)) - 1).cast("int") for name in names])
+        found = F.when(_is(dataset), own).otherwise(found)
+    return found
+
+
+def _runs(files: DataFrame, headers: dict[str, dict[str, str]]) -> DataFrame:
+    """Each file as runs of RUN_RECORDS records, with the width of its header and the places of its values.
+
+    A file that can't be read gives one row without a run.
     """
-    return (F.lit(rank).cast("bigint") * F.lit(1 << _RANK_SHIFT)) + F.monotonically_increasing_id()
+    text = F.when(_is("permits"), F.make_valid_utf8(F.col("content").cast("string"))).otherwise(F.decode("content", ENCODING))
 
+    def cut(body: Column) -> Column:
+        header = F.when(_is("florida"), F.array().cast("array<string>")).otherwise(split_record(first_record(body)))
 
-def _readable(spark: SparkSession, name: str, read) -> DataFrame | None:
-    try:
-        df = read()
-        df.limit(1).count()
-        return df
-    except (AnalysisException, OSError) as err:
-        log.warning("source %s skipped: %s", name, err)
-        return None
+        def rows(runs: Column, names: Column) -> Column:
+            width = F.when(_is("florida"), FIELD_COUNT).otherwise(F.size(names))
+            one = lambda run, i: F.struct(i.alias("run_no"), run.alias("run"), width.alias("width"), _places(names, headers).alias("places"))
+            covered = F.aggregate(runs, F.lit(0), lambda total, run: total + F.length(run))
+            return F.when(covered == F.length(body), F.transform(runs, one)).otherwise(F.array(one(F.lit(None).cast("string"), F.lit(0))))
 
+        return let(record_runs(body, RUN_RECORDS), lambda runs: let(header, lambda names: rows(runs, names)))
 
-def _union(parts: list[DataFrame], what: str) -> DataFrame:
-    if not parts:
-        raise RuntimeError(f"no {what} source could be read")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = files.select("file_no", "dataset", "source_file", F.inline(let(let(text, without_leading_blanks), cut)))
+    return found.repartition("file_no", "run_no")
 
 
-def land_florida(spark: SparkSession, sources: dict[str, str]) -> tuple[DataFrame, list[str]]:
-    """(line_no, source_file, line) for every line of the given files, and the skipped sources.
+def _numbered(runs: DataFrame) -> DataFrame:
+    """One row a data record: record_no, counted from 1 in its file, and its text; both null for a file that can't be read."""
+    own = ["file_no", "dataset", "source_file", "width", "places"]
+    found = runs.select(*own, "run_no", F.posexplode_outer(split_records(F.col("run"))).alias("at", "record"))
+    number = F.col("run_no").cast("bigint") * RUN_RECORDS + F.col("at") + F.when(_is("florida"), 1).otherwise(0)
+    return found.select(*own, number.alias("record_no"), "record").where("record_no is null or record_no > 0")
+
+
+def parse_files(files: DataFrame, headers: dict[str, dict[str, str]] = HEADERS) -> DataFrame:
+    """Records of all files: file_no, record_no, dataset, source_file, extra_values and values.
 
-    The text source keeps each line's bytes untouched, so casting to binary returns the
-    Latin-1 bytes exactly as landed.
+    ``values`` are the dataset's wanted ones (Florida: all sixteen), null where missing.
+    ``extra_values`` is how many more a record has than its header; such records are not to be
+    used. A file that can't be read gives one row without a record_no.
     """
-    parts, skipped = [], []
-    for rank, (name, path) in enumerate(sources.items(), start=1):
-        df = _readable(spark, name, lambda p=path: spark.read.text(p))
-        if df is None:
-            skipped.append(name)
-            continue
-        parts.append(df.select(
-            _load_order(rank).alias("line_no"),
-            F.lit(name).alias("source_file"),
-            F.col("value").cast("binary").alias("line"),
-        ))
-    return _union(parts, "Florida"), skipped
 
+    def parsed(values: Column) -> Column:
+        own = F.transform("places", lambda p: missing_to_null(F.get(values, p)))
+        return F.struct(F.greatest(F.size(values) - F.col("width"), F.lit(0)).alias("extra_values"), own.alias("values"))
 
-def texas_column(header: str) -> str:
-    """Our column name for a Texas header."""
-    h = header.strip()
-    return TEXAS_HEADERS.get(h) or re.sub(r"[^a-z0-9]+", "_", h.lower()).strip("_")
+    fields = F.when(F.col("record").isNotNull(), let(split_record(F.col("record")), parsed))
+    return _numbered(_runs(files, headers)).select("file_no", "record_no", "dataset", "source_file", F.inline(F.array(fields)))
 
 
-def _header(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    """Column names from the first line of a CSV file (a one-row read)."""
-    first = spark.read.option("header", False).option("encoding", encoding).csv(path).first()
-    return [str(v) if v is not None else f"_c{i}" for i, v in enumerate(first)]
+def fitting(records: DataFrame) -> DataFrame:
+    """The records that can be used."""
+    return records.where("extra_values = 0")
+
+
+def file_report(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file: whether it could be read, its records and how many of them were dropped."""
+    counts = records.groupBy("file_no").agg(
+        F.coalesce(F.bool_and(F.col("record_no").isNotNull()), F.lit(True)).alias("readable"),
+        F.count("record_no").alias("records"),
+        F.count_if(F.col("extra_values") > 0).alias("dropped"),
+    )
+    named = files.select("file_no", "dataset", "source_file").join(counts, "file_no", "left")
+    zero = F.lit(0).cast("bigint")
+    return named.select(
+        "file_no", "dataset", "source_file", F.coalesce("readable", F.lit(True)).alias("readable"), F.coalesce("records", zero).alias("records"), F.coalesce("dropped", zero).alias("dropped")
+    )
+
+
+# --- landed tables ------------------------------------------------------------------------
+
+
+def load_order() -> Column:
+    """One increasing number for file and record."""
+    return F.shiftleft("file_no", 32) + F.col("record_no")
+
+
+def florida_rows(records: DataFrame) -> DataFrame:
+    """Florida's raw table: line_no, source_file and f00 to f15."""
+    own = fitting(records).where(_is("florida"))
+    return own.select(load_order().alias("line_no"), "source_file", *[F.get("values", F.lit(i)).alias(f"f{i:02d}") for i in range(FIELD_COUNT)])
+
+
+def _named_rows(records: DataFrame, dataset: str, columns: list[str], names: dict[str, str]) -> DataFrame:
+    at = {column: i for i, column in enumerate(names.values())}
+    value = lambda c: F.get("values", F.lit(at[c])) if c in at else F.lit(None).cast("string")
+    return fitting(records).where(_is(dataset)).select(load_order().alias("row_no"), "source_file", *[value(c).alias(c) for c in columns])
+
+
+def texas_rows(records: DataFrame, names: dict[str, str] = TEXAS_HEADERS) -> DataFrame:
+    """The Texas rows in the landed layout; columns that ``names`` lacks are null."""
+    return _named_rows(records, "texas", TEXAS_TEXT_COLUMNS, names)
+
+
+def permit_rows(records: DataFrame) -> DataFrame:
+    """row_no and the four permit columns."""
+    return _named_rows(records, "permits", list(PERMIT_HEADERS.values()), PERMIT_HEADERS).drop("source_file")
+
+
+def check_licenses(report: DataFrame) -> None:
+    """Stop when no license file could be read; log those that couldn't."""
+    rows = report.collect()  # one row a file
+    for r in rows:
+        if not r["readable"] or r["dropped"]:
+            log.warning("file %s (%s): readable %s, %s records dropped", r["file_no"], r["source_file"], r["readable"], r["dropped"])
+    if not any(r["readable"] and r["records"] for r in rows if r["dataset"] in LICENSES):
+        raise RuntimeError("no license file could be read")
+
+
+def land_florida(spark: SparkSession, sources: dict[str, str]) -> tuple[DataFrame, list[str]]:
+    """(line_no, source_file, line) for every record of the given files, and the skipped sources.
+
+    A line is a record's bytes, which may include line breaks in quotes.
+    """
+    files, skipped = read_files(spark, "florida", sources)
+    if len(skipped) == len(sources):
+        raise RuntimeError("no Florida source could be read")
+    records = _numbered(_runs(files, {})).where("record is not null")
+    return records.select(load_order().alias("line_no"), "source_file", F.encode("record", ENCODING).alias("line")), skipped
 
 
 def land_texas(spark: SparkSession, sources: dict[str, str]) -> tuple[DataFrame, dict]:
-    """Rows of the Texas extracts with our column names, all text, in load order.
+    """Rows of the Texas extracts in load order, and a report of skipped sources and dropped rows per source.
 
-    Each file is read with its own header plus one spare column; a row that fills the
-    spare column has more fields than its header and is dropped and counted (a row whose
-    first surplus field is empty cannot be told apart). Returns the rows and a report of
-    skipped sources and dropped rows per source.
+    Columns beyond those of TEXAS_HEADERS are found by their own names, as in ``COUNTY``.
     """
-    parts, report = [], {"skipped": [], "overlong_rows": {}}
-    for rank, (name, path) in enumerate(sources.items(), start=1):
-        try:
-            names = _header(spark, path, "ISO-8859-1")
-        except (AnalysisException, OSError, TypeError) as err:
-            log.warning("source %s skipped: %s", name, err)
-            report["skipped"].append(name)
-            continue
-        schema = ", ".join(f"`_f{i}` string" for i in range(len(names))) + ", `_spare` string"
-        raw = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", True)
-            .option("encoding", "ISO-8859-1")
-            .option("escape", '"')
-            .csv(path)
-            .withColumn("row_no", _load_order(rank))
-        )
-        report["overlong_rows"][name] = raw.where(F.col("_spare").isNotNull()).count()
-        kept = raw.where(F.col("_spare").isNull())
-        by_name = {texas_column(h): f"_f{i}" for i, h in enumerate(names)}
-        cols = [F.col(by_name[c]).alias(c) if c in by_name else F.lit(None).cast("string").alias(c) for c in TEXAS_TEXT_COLUMNS]
-        parts.append(kept.select("row_no", F.lit(name).alias("source_file"), *cols))
-    return _union(parts, "Texas"), report
+    files, skipped = read_files(spark, "texas", sources)
+    if len(skipped) == len(sources):
+        raise RuntimeError("no Texas source could be read")
+    names = TEXAS_HEADERS | {c.upper().replace("_", " "): c for c in TEXAS_TEXT_COLUMNS if c not in TEXAS_HEADERS.values()}
+    records = parse_files(files, {"texas": names})
+    dropped = {r["source_file"]: r["dropped"] for r in file_report(files, records).collect()}
+    return texas_rows(records, names), {"skipped": skipped, "overlong_rows": dropped}
 
 
 def land_permits(spark: SparkSession, path: str) -> DataFrame:
-    """row_no and the four permit columns, all text, unchanged."""
-    names = _header(spark, path, "UTF-8")
-    schema = ", ".join(f"`_f{i}` string" for i in range(len(names)))
-    raw = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
-    by_name = {PERMIT_HEADERS[h]: f"_f{i}" for i, h in enumerate(names) if h in PERMIT_HEADERS}
-    cols = [F.col(by_name[c]).alias(c) if c in by_name else F.lit(None).cast("string").alias(c) for c in PERMIT_HEADERS.values()]
-    return raw.select(_load_order(1).alias("row_no"), *cols)
+    """row_no and the four permit columns, all text."""
+    files, skipped = read_files(spark, "permits", {"permits": path})
+    if skipped:
+        raise RuntimeError("the permit file can't be read")
+    return permit_rows(parse_files(files))
