@@ -9,6 +9,7 @@ from parlor.functions.exchange import answered_records, moved_ids
 from parlor.functions.keys import normalize_location_key
 from parlor.operators.first import least_point
 from parlor.profiles import KEY
+from parlor.sources.geocache import append_cache
 from parlor.sources.tables import read_table, spread
 
 CHUNK = ["run_id", "state", "chunk_no"]
@@ -35,7 +36,7 @@ def geo_cache_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_rebuilt_cache(calls: DataFrame, path: str) -> None:
     """Write the rebuilt cache in the layout of the coordinate cache, for a job to use as a layer."""
-    rebuilt_cache(calls).withColumn("cached_at", F.current_timestamp()).write.partitionBy("state").parquet(path)
+    append_cache(rebuilt_cache(calls), path, "rebuilt")
 
 
 def resends(calls: DataFrame) -> DataFrame:

@@ -8,16 +8,13 @@ between steps as Parquet, and CSV and JSON files are only written for others to
 coordinate cache is only appended to, and only with keys it does not hold yet, so a
 second run on the same inputs appends nothing.
 
-With ``services``, the job also asks for the coordinates that are still missing. Requests
-get ids that no earlier run or other state has used and are stored before the first call;
-replies are stored after every few chunks, so a stopped run repeats few calls.
+With ``services``, the job also asks for the coordinates that are still missing (``asking``).
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +23,12 @@ from pyspark.sql import functions as F
 from parlor import profiles
 from parlor.plans import florida as fl_plan
 from parlor.plans import geocode as geo_plan
-from parlor.plans import geocoder
 from parlor.plans import texas as tx_plan
+from parlor.plans.asking import Asking, Services
 from parlor.session import run_folder
 from parlor.sources import florida as fl_source
 from parlor.sources import texas as tx_source
-from parlor.sources.geocache import REPLY_SCHEMA, REQUEST_SCHEMA, read_cache, read_replies, read_requests
+from parlor.sources.geocache import REPLY_SCHEMA, REQUEST_SCHEMA, append_cache, read_cache, read_replies, read_requests
 from parlor.sources.permits import scan_permits
 from parlor.sources.store import Store
 
@@ -53,17 +50,6 @@ class Inputs:
     replies: str
 
 
-@dataclass
-class Services:
-    """How to reach the geocoders; without ``point`` every request goes to the batch service."""
-
-    batch: geocoder.Transport
-    point: geocoder.Transport | None = None
-    parallel_calls: int = 4
-    chunks_per_write: int = 16  # batch chunks sent between two writes of replies
-    points_per_write: int = 500
-
-
 @dataclass
 class RefreshJob:
     spark: SparkSession
@@ -87,13 +73,7 @@ class RefreshJob:
     # --- step plumbing --------------------------------------------------------------
 
     def _step(self, name: str, body) -> dict:
-        marker = f"{self.attempt}/{name}"
-        done = self.store.done(marker)
-        if done is not None:
-            self.reports[name] = done
-            return done
-        report = body()
-        self.store.mark_done(marker, report)
+        report = self.store.step(f"{self.attempt}/{name}", body)
         self.reports[name] = report
         log.info("step %s: %s", name, report)
         return report
@@ -161,47 +141,6 @@ class RefreshJob:
         own = self.store.read("geocode_replies", REPLY_SCHEMA)
         return geo_plan.hits_with_keys(self._requests(), given.unionByName(own.select(*given.columns)))
 
-    def _number(self, pending: DataFrame, folder: str) -> dict:
-        """Store this run's requests; returns its number and each state's route and chunks."""
-        known = self._requests().agg(F.max("request_id").alias("id"), F.max("run_id").alias("run")).first()
-        next_id = 0 if known["id"] is None else known["id"] + 1
-        run = 0 if known["run"] is None else known["run"] + 1
-        numbered, requests, sent = geo_plan.number_requests(pending), [], {}
-        for r in geo_plan.route(pending, self.services.point is not None).orderBy("state").collect():  # one row per state
-            if r["route"] == "none":
-                continue
-            size = self.services.points_per_write if r["route"] == "point" else profiles.BATCH_CHUNK_SIZE
-            rows = numbered.where(F.col("state") == r["state"]).withColumns(
-                {"request_id": F.col("request_id") + next_id, "chunk_no": (F.floor(F.col("request_id") / size) + 1).cast("int")}
-            )
-            requests.append(geocoder.request_rows(rows, run, r["route"]))
-            sent[r["state"]] = {"route": r["route"], "chunks": -(-r["pending_keys"] // size)}
-            next_id += r["pending_keys"]
-        if requests:
-            self.store.replace(reduce(DataFrame.unionByName, requests), folder)
-        return {"run": run, "sent": sent}
-
-    def _ask(self, pending: DataFrame) -> None:
-        """Send this run's requests and store the replies, a few chunks at a time."""
-        part = f"run={self.attempt.replace('/', '-')}"
-        plan = self._step("requests", lambda: self._number(pending, f"geocode_requests/{part}"))
-        for state, sent in plan["sent"].items():
-            requests = self.store.read(f"geocode_requests/{part}").where(F.col("state") == state)
-            point = sent["route"] == "point"
-            step = 1 if point else self.services.chunks_per_write
-            for first in range(1, sent["chunks"] + 1, step):
-                some = requests.where(F.col("chunk_no").between(first, first + step - 1))
-
-                def body(some=some, folder=f"geocode_replies/{part}/chunk={state}-{first}"):
-                    if point:
-                        replies = geocoder.send_point_queries(some, self.services.point, plan["run"], self.services.parallel_calls)
-                    else:
-                        payloads = geo_plan.request_payloads(some)
-                        replies = geocoder.send_batch_chunks(payloads, self.services.batch, plan["run"], self.services.parallel_calls)
-                    return {"replies": self.store.replace(replies, folder).count()}
-
-                self._step(f"replies_{state}_{first}", body)
-
     def geocode(self) -> dict:
         """Append newly answered pending keys to the cache; misses stay pending."""
 
@@ -211,12 +150,12 @@ class RefreshJob:
         def body():
             gold = self._gold_keys()
             pending = self.store.replace(geo_plan.pending_keys(gold, self._cache()), f"_stage/{self.attempt}/pending")
+            name = self.attempt.replace("/", "-")
             if self.services:
-                self._ask(pending)
+                Asking(self.store, self.services, name, self._requests, self.inputs.cache_append, self._step).ask(pending)
             rows = geo_plan.answered_keys(pending, self._hits())
             staged = self.store.replace(rows, f"_stage/{self.attempt}/geo_cache_refresh")
-            appended = staged.withColumn("cached_at", F.current_timestamp())
-            appended.write.mode("append").partitionBy("state").parquet(self.inputs.cache_append)
+            append_cache(geo_plan.pending_keys(staged, self._cache()).join(staged, profiles.KEY), self.inputs.cache_append, name)
             return {"gold_rows": per_state(gold), "pending_keys": per_state(pending), "new_cache_rows": per_state(staged)}
 
         return self._step("geocode", body)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parlor.sources.tables import read_optional
 
@@ -28,10 +29,20 @@ REPLY_SCHEMA = (
 
 def read_cache(spark: SparkSession, *paths: str) -> DataFrame:
     """Union of the cache layers; an absent layer is empty, a corrupt one raises."""
-    layers = [read_optional(spark, p, CACHE_SCHEMA) for p in paths]
+    columns = [c.split()[0] for c in CACHE_SCHEMA.split(", ")]
+    layers = [read_optional(spark, p, CACHE_SCHEMA).select(*columns) for p in paths]
     return reduce(lambda a, b: a.unionByName(b), layers)
 
 
+def append_cache(rows: DataFrame, path: str, batch: str) -> None:
+    """Add points (location key, lat, lon) to a cache layer under the name of their batch.
+
+    Appending a batch again replaces what it wrote before, so a repeated step adds nothing twice.
+    """
+    named = rows.select(*rows.columns, F.current_timestamp().alias("cached_at"), F.lit(batch).alias("batch"))
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state", "batch").parquet(path)
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_optional(spark, path, REQUEST_SCHEMA)
 

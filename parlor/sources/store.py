@@ -8,6 +8,7 @@ appended to, and step markers let a stopped run resume after its last finished s
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,6 @@ class Store:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str) -> None:
-        df.write.mode("append").partitionBy("state").parquet(self.path(name))
-
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         if schema is None:
             return self.spark.read.parquet(self.path(name))
@@ -56,3 +54,11 @@ class Store:
     def done(self, step: str) -> dict | None:
         rows = read_optional(self.spark, self.path(f"_steps/{step}"), "step string, report string").collect()
         return json.loads(rows[0]["report"]) if rows else None
+
+    def step(self, name: str, body: Callable[[], dict]) -> dict:
+        """Run ``body`` unless the step is finished; returns its report, the stored one if so."""
+        report = self.done(name)
+        if report is None:
+            report = body()
+            self.mark_done(name, report)
+        return report
