@@ -192,6 +192,19 @@ def parse_scrubbed(scrubbed: Column) -> Column:
     return let(_words(scrubbed), lambda w: let(_unit_at(w), lambda u: _parse_words(w, u)))
 
 
+def building_and_unit(scrubbed: Column) -> Column:
+    """(building, unit) of a scrubbed address: the words before its unit designator, and those from there on.
+
+    ``unit`` is null if there is none. The first word never opens a unit.
+    """
+
+    def cut(words: Column, at: Column) -> Column:
+        rest = F.array_join(F.slice(words, at + 1, F.size(words)), " ")
+        return F.struct(F.array_join(F.slice(words, 1, at), " ").alias("building"), F.when(at < F.size(words), rest).alias("unit"))
+
+    return let(_words(scrubbed), lambda words: let(_unit_at(words), lambda at: cut(words, at)))
+
+
 def address_type(total: Column, address: Column) -> Column:
     """'Residential' for at most one license at an address with a unit marker, else 'Commercial'."""
     marked = F.lit(False)

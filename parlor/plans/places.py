@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlor.functions.geo import distance_km
+from parlor.functions.text import digits5
 from parlor.operators.components import component_of
 from parlor.operators.near import near_pairs
 from parlor.operators.positions import group_medians
@@ -55,11 +56,6 @@ def nearby_competitors(spark: SparkSession, tables_dir: str, radius_km: float =
 # --- misplaced points ---------------------------------------------------------------------
 
 
-def digits5(zip_text: Column) -> Column:
-    """The first five characters if all are digits 0 to 9, else null."""
-    return F.nullif(F.regexp_extract(zip_text, "^[0-9]{5}", 0), F.lit(""))
-
-
 def far_from_zip(points: DataFrame, min_points: int = 5, max_km: float = 50) -> DataFrame:
     """Points more than ``max_km`` from the centre of their ZIP code, the median of its latitudes and of its longitudes.
 
