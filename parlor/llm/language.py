@@ -67,7 +67,8 @@ class Model:
         buckets, n = gram_buckets(LOWER[texts.data], GRAM, BUCKET_BITS), gram_counts(texts, GRAM)
         evidence = np.minimum(n, EVIDENCE) / np.maximum(n, 1)
         said = np.array([gram_sums(texts, GRAM, weights[buckets]) * evidence for weights in self.weights]).T
-        loss = np.logaddexp(0, -said[:, None, :] * self.codes[None, :, :]) @ self.trust
+        # A bit is one or zero in a codeword, so each text has two losses a bit, whatever the number of languages.
+        loss = sum((np.logaddexp(0, -side * said) * self.trust) @ (self.codes == side).T for side in (1, -1))
         likely = np.exp(-(loss - loss.min(axis=1, keepdims=True)))
         return likely / likely.sum(axis=1, keepdims=True)
 

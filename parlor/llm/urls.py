@@ -129,7 +129,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     grouped = split_join(decided, aliases, "resource", "left").withColumn("component", F.coalesce("component", "resource"))
     by_component = grouped.groupBy("component").agg(F.min("verdict").alias("shared"))
     members = aliases.unionByName(decided.select("resource", F.col("resource").alias("component")).join(aliases, "resource", "left_anti"))
-    inherited = materialize(members.join(by_component, "component").select("resource", "shared"))
+    inherited = materialize(split_join(members, by_component, "component").select("resource", "shared"))
 
     judged = split_join(ruled, inherited, "resource", "left")
     verdict = F.coalesce("own.verdict", "shared", F.lit("allow")).alias("verdict")

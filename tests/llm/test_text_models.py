@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from parlor.llm import language, quality, toxicity
 from parlor.llm.documents import read_documents
 from parlor.llm.features import possibly_among
+from parlor.llm.words import Texts
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, kept int, label string"
 ODD = [None, "", " \n", "a", "é\n\né\né \né", "# | <b>\n" * 30, "x" * 40_000, "a b c a b c\r\na b c", "1 2 3", "one two\nthree\none two\n\n"]
@@ -103,6 +105,26 @@ def test_codewords_are_far_apart():
         assert min((codes[i] != codes[j]).sum() for i in range(n) for j in range(i)) >= 3
 
 
+def test_scores_of_many_languages_match_plain_loss():
+    rng = np.random.default_rng(3)
+    model = language.Model({f"l{i:03d}": rng.integers(0, 9, 1 << language.BUCKET_BITS).astype(float) for i in range(100)})
+    rows = ["some words here", "", "andere Wörter"] * 1300
+    data = "".join(rows).encode()
+    texts = Texts(0, np.frombuffer(data, np.uint8), np.cumsum([0, *(len(r.encode()) for r in rows)]))
+    tracemalloc.start()
+    found = model.scores(texts)
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+    buckets = language.gram_buckets(language.LOWER[texts.data], language.GRAM, language.BUCKET_BITS)
+    for row in range(3):
+        own = slice(texts.offsets[row], max(texts.offsets[row], texts.offsets[row + 1] - 2))
+        n = len(buckets[own])
+        said = np.array([w[buckets[own]].sum() * min(n, language.EVIDENCE) / max(n, 1) for w in model.weights])
+        loss = np.array([(np.log1p(np.exp(-said * code)) * model.trust).sum() for code in model.codes])
+        likely = np.exp(loss.min() - loss)
+        assert found[row] == pytest.approx(likely / likely.sum(), rel=1e-6, abs=1e-12)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.1"
     found = language.document_languages(spark, tables).join(read_documents(spark, tables).select("doc_id", "lang"), "doc_id").toPandas()
