@@ -6,7 +6,7 @@ same stage as the scan; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlor.functions.text import strip
@@ -139,6 +139,15 @@ def clean_address(raw: Column) -> Column:
     return let(raw, lambda r: F.when(reject_reason(r).isNull(), standardize_scrubbed(scrub(r))))
 
 
+def with_clean_address(rows: DataFrame) -> DataFrame:
+    """The rows with address_clean, cleaned from raw_address.
+
+    The column comes out of a one-element array, so that later tests on it read the result
+    instead of being pushed below the cleaning and repeating it.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(clean_address(F.col("raw_address")).alias("address_clean")))))
+
+
 def _parse_words(words: Column, unit_at: Column) -> Column:
     p = _layout(words, unit_at)
     return let(p["street"], lambda st: let(p["unit"], lambda un: _parse_parts(words, p, st, un)))

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from parlor import profiles
 from parlor.functions.address import (
     address_type,
-    clean_address,
     join_lines,
     reject_reason,
     scrub,
+    with_clean_address,
 )
 from parlor.functions.classify import florida_active, florida_flags
-from parlor.operators.audit import audit_part, combine_parts
 from parlor.sources import florida as fl_source
 from parlor.sources.tables import read_table, spread
 
@@ -79,7 +78,8 @@ def license_stages(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         raw.alias("raw_address"),
         florida_active(F.col("primary_status"), F.col("secondary_status")).alias("active"),
         *[v.alias(k) for k, v in flags.items()],
-    ).withColumn("address_clean", clean_address(F.col("raw_address")))
+    )
+    staged = with_clean_address(staged)
     has_locality = F.col("city").isNotNull() & F.col("state").isNotNull() & F.col("zip").isNotNull()
     stage = (
         F.when(~F.col("active"), F.lit("removed_status"))
@@ -227,22 +227,33 @@ AUDIT_COLUMNS = [
 ]
 
 
-def audit(line_df: DataFrame, staged: DataFrame | None = None, gold: DataFrame | None = None) -> DataFrame:
-    """One row of stage counts; raw = removed_status + removed_address + removed_locality + kept."""
-    staged = staged if staged is not None else license_stages(fl_source.parse_extract(line_df))
-    gold = gold if gold is not None else rollup(staged)
-    rejected = fl_source.rejected_lines(line_df)
-    stage_counts = {
-        "raw_records": F.count(F.lit(1)),
-        **{s: F.count_if(F.col("stage") == s) for s in ["removed_status", "removed_address", "removed_locality"]},
-        "kept_licenses": F.count_if(F.col("stage") == "kept"),
+def audit(line_df: DataFrame) -> DataFrame:
+    """One row of stage counts; raw = removed_status + removed_address + removed_locality + kept.
+
+    Lines are parsed once: they are counted by stage and, where kept, by location, so the
+    number of groups of kept lines is that of gold locations.
+    """
+    parsed = fl_source.named(fl_source.counted(line_df))
+    stage = F.when(F.col("field_count") > fl_source.FIELD_COUNT, "rejected_lines").otherwise(F.col("stage"))
+    staged = license_stages(parsed, ("field_count",)).select(stage.alias("stage"), "address_clean", "city", "state", "zip")
+    return stage_counts(staged)
+
+
+def stage_counts(staged: DataFrame) -> DataFrame:
+    """The audit row from licenses with their stage, address_clean, city, state and zip."""
+    kept = F.col("stage") == "kept"
+    keys = [F.when(kept, F.col(c)).alias(c) for c in ["address_clean", "city", "state", "zip"]]
+    groups = staged.groupBy("stage", *keys).agg(F.count(F.lit(1)).alias("n"))
+    rows = lambda *stages: F.coalesce(F.sum(F.when(F.col("stage").isin(*stages), F.col("n"))), F.lit(0)).cast("bigint")
+    removed = ["removed_status", "removed_address", "removed_locality"]
+    counts = {
+        "raw_records": rows(*removed, "kept"),
+        "rejected_lines": rows("rejected_lines"),
+        **{s: rows(s) for s in removed},
+        "kept_licenses": rows("kept"),
+        "gold_locations": F.count_if(kept),
     }
-    parts = [
-        audit_part(rejected, {"rejected_lines": F.count(F.lit(1))}, AUDIT_COLUMNS),
-        audit_part(staged, stage_counts, AUDIT_COLUMNS),
-        audit_part(gold, {"gold_locations": F.count(F.lit(1))}, AUDIT_COLUMNS),
-    ]
-    return combine_parts(parts, AUDIT_COLUMNS)
+    return groups.agg(*[counts[c].alias(c) for c in AUDIT_COLUMNS])
 
 
 def florida_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

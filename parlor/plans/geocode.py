@@ -368,7 +368,8 @@ class Exports:
         cols = KEY + ["total_licenses"]
         parts = [export_gold(g, s).select(*cols) for g, s in ((self.fl_gold, "FL"), (self.tx_gold, "TX")) if g is not None]
         self.gold_keys = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        self.refreshed = refresh_rows(self.gold_keys, self.cache, self.hits)
+        # Read by both states' exports; replies are parsed once for it.
+        self.refreshed = materialize(refresh_rows(self.gold_keys, self.cache, self.hits))
         self.points = points_after_refresh(self.cache, self.refreshed)
 
     def florida(self) -> DataFrame:

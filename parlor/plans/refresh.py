@@ -27,6 +27,7 @@ from parlor.plans import texas as tx_plan
 from parlor.plans.asking import Asking, Services
 from parlor.session import run_folder
 from parlor.sources import florida as fl_source
+from parlor.sources import landing
 from parlor.sources import texas as tx_source
 from parlor.sources.geocache import REPLY_SCHEMA, REQUEST_SCHEMA, append_cache, read_cache, read_replies, read_requests
 from parlor.sources.permits import scan_permits
@@ -39,7 +40,11 @@ UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "C
 
 @dataclass
 class Inputs:
-    """Where the landed inputs and the shared cache live."""
+    """Where the landed inputs and the shared cache live.
+
+    With ``raw_files``, a table of downloaded files, licenses and permits come from those files
+    and the three landed tables aren't read.
+    """
 
     florida_lines: str
     texas_rows: str
@@ -48,6 +53,7 @@ class Inputs:
     cache_append: str
     requests: str
     replies: str
+    raw_files: str | None = None
 
 
 @dataclass
@@ -80,23 +86,44 @@ class RefreshJob:
 
     # --- steps ----------------------------------------------------------------------
 
+    def landing(self) -> dict:
+        """Land the downloaded files, one table per dataset; stop if no license file can be read."""
+
+        def body():
+            files = self.spark.read.parquet(self.inputs.raw_files)
+            landing.parse_files(files).write.mode("overwrite").partitionBy("dataset").parquet(self.store.path("landed_records"))
+            report = landing.file_report(files, self._landed())
+            landing.check_licenses(report)
+            rows = [r.asDict() for r in report.orderBy("file_no").collect()]  # one row a file
+            return {"unreadable_files": [r["file_no"] for r in rows if not r["readable"]], "dropped_records": {str(r["file_no"]): r["dropped"] for r in rows if r["dropped"]}}
+
+        return self._step("landing", body)
+
+    def _landed(self) -> DataFrame:
+        return self.store.read("landed_records")
+
     def florida(self) -> dict:
         def body():
-            lines = self.spark.read.parquet(self.inputs.florida_lines)
-            raw = self.store.replace(fl_source.positional(lines), "florida_raw")
+            if self.inputs.raw_files:
+                raw, rejected = landing.florida_rows(self._landed()), landing.florida_rejects(self._landed())
+            else:
+                lines = self.spark.read.parquet(self.inputs.florida_lines)
+                raw, rejected = fl_source.positional(lines), fl_source.rejected_lines(lines)
+            raw = self.store.replace(raw, "florida_raw")
             if raw.limit(1).count() == 0:
                 raise RuntimeError("no Florida source could be read")
-            self.store.replace(fl_source.rejected_lines(lines), "florida_rejected_lines")
-            staged = fl_plan.license_stages(fl_source.named(raw))
-            gold = self.store.replace(fl_plan.rollup(staged), "florida_gold")
-            audit = fl_plan.audit(lines, staged, gold).first().asDict()
-            return {"audit": audit}
+            rejected = self.store.replace(rejected, "florida_rejected_lines")
+            staged = self.store.replace(fl_plan.license_stages(fl_source.named(raw)), "florida_staged")
+            self.store.replace(fl_plan.rollup(staged), "florida_gold")
+            audit = fl_plan.stage_counts(staged).first().asDict()
+            return {"audit": audit | {"rejected_lines": rejected.count()}}
 
         return self._step("florida", body)
 
     def texas(self) -> dict:
         def body():
-            rows = self.spark.read.parquet(self.inputs.texas_rows)
+            from_files = self.inputs.raw_files is not None
+            rows = landing.texas_rows(self._landed()) if from_files else self.spark.read.parquet(self.inputs.texas_rows)
             raw = self.store.replace(tx_source.raw_snapshot(rows), "texas_raw")
             scan = tx_source.scan_sources(raw)
             missing = tx_source.missing_sources(scan)
@@ -105,7 +132,7 @@ class RefreshJob:
             cleaned = self.store.replace(tx_plan.with_addresses(scan), "texas_cleaned")
             problem = None
             try:
-                permits = self.spark.read.parquet(self.inputs.permits)
+                permits = landing.permit_rows(self._landed()) if from_files else self.spark.read.parquet(self.inputs.permits)
                 # Written here, so that damaged data shows now and not in a later step.
                 lookup = self.store.replace(tx_plan.permit_lookup(scan_permits(permits)), "permit_lookup")
             except Exception as err:
@@ -205,6 +232,8 @@ class RefreshJob:
     def run(self) -> DataFrame:
         """All steps, resuming a stopped run; a run that has finished is followed by a new one."""
         self._begin()
+        if self.inputs.raw_files:
+            self.landing()
         self.florida()
         self.texas()
         self.geocode()
@@ -217,8 +246,8 @@ class RefreshJob:
         return self.store.read("national_rows")
 
 
-def inputs_from_tables(tables_dir: str, store_root: str) -> Inputs:
-    """Inputs read from a folder of landed tables; cache appends go to the store."""
+def inputs_from_tables(tables_dir: str, store_root: str, from_files: bool = False) -> Inputs:
+    """Inputs read from a folder of landed tables, or of downloaded files; cache appends go to the store."""
     base = tables_dir.rstrip("/")
     return Inputs(
         florida_lines=f"{base}/fl_extract_lines.parquet",
@@ -228,6 +257,7 @@ def inputs_from_tables(tables_dir: str, store_root: str) -> Inputs:
         cache_append=f"{store_root.rstrip('/')}/geo_cache_appended",
         requests=f"{base}/geocode_requests.parquet",
         replies=f"{base}/geocode_replies.parquet",
+        raw_files=f"{base}/raw_files.parquet" if from_files else None,
     )
 
 

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlor import profiles
-from parlor.functions.address import address_type, clean_address, join_lines
+from parlor.functions.address import address_type, join_lines, with_clean_address
 from parlor.functions.classify import texas_flags
 from parlor.functions.keys import licensee_key, permit_key
 from parlor.functions.locality import city_zip
 from parlor.operators.audit import audit_part, combine_parts
 from parlor.operators.first import first_per_key
 from parlor.operators.skew import split_join
+from parlor.session import materialize
 from parlor.sources import texas as tx_source
 from parlor.sources.permits import PERMIT_TABLE, scan_permits
 from parlor.sources.tables import read_optional, read_table, spread, table_path
@@ -89,9 +90,7 @@ def with_addresses(scan: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
     raw = chosen.withColumn("raw_address", join_lines(F.col("a1"), F.col("a2")))
     city, zip5 = city_zip(F.col("locality"), "TX")
-    return raw.withColumns(
-        {"address_clean": clean_address(F.col("raw_address")), "own_city": city, "own_zip": zip5}
-    )
+    return with_clean_address(raw.withColumns({"own_city": city, "own_zip": zip5}))
 
 
 def addressed(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -378,7 +377,9 @@ def audit(rec: DataFrame, permits: DataFrame, gold: DataFrame | None = None) ->
 
 def texas_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texas recovery counts that reconcile from raw rows to gold locations."""
-    return audit(recovered(spark, tables_dir), landed_permits(spark, tables_dir))
+    needed = ["license_type", "license_subtype", "address_clean", "own_city", "own_zip", "enriched_city", "enriched_zip", "address_source"]
+    rec = materialize(recovered(spark, tables_dir).select(*needed))  # counted by stage and by location
+    return audit(rec, landed_permits(spark, tables_dir))
 
 
 # --- reports ----------------------------------------------------------------------------

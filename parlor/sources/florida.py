@@ -7,7 +7,7 @@ are padded with nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlor.functions.address import let
@@ -49,15 +49,18 @@ def _keep_parsed(lines: DataFrame, record, keep) -> DataFrame:
     return lines.select(*[c for c in lines.columns if c != "line"], F.inline(F.filter(F.array(rec), keep)))
 
 
+def _fields(values: Column) -> list[Column]:
+    return [F.get(values, i).alias(f"f{i:02d}") for i in range(FIELD_COUNT)]
+
+
+def counted(lines: DataFrame) -> DataFrame:
+    """All lines as f00 to f15, over-long ones too, with their field_count."""
+    return _keep_parsed(lines, lambda text, f: F.struct(F.size(f).alias("field_count"), *_fields(f)), lambda r: F.lit(True))
+
+
 def positional(lines: DataFrame) -> DataFrame:
     """Lines that fit the layout as line_no, source_file and f00 to f15, missing values null."""
-    return _keep_parsed(
-        lines,
-        lambda text, f: F.struct(
-            F.size(f).alias("_n"), *[F.get(f, i).alias(f"f{i:02d}") for i in range(FIELD_COUNT)]
-        ),
-        lambda r: r["_n"] <= FIELD_COUNT,
-    ).drop("_n")
+    return _keep_parsed(lines, lambda text, f: F.struct(F.size(f).alias("_n"), *_fields(f)), lambda r: r["_n"] <= FIELD_COUNT).drop("_n")
 
 
 def parse_extract(lines: DataFrame) -> DataFrame:

@@ -172,6 +172,12 @@ def florida_rows(records: DataFrame) -> DataFrame:
     return own.select(load_order().alias("line_no"), "source_file", *[F.get("values", F.lit(i)).alias(f"f{i:02d}") for i in range(FIELD_COUNT)])
 
 
+def florida_rejects(records: DataFrame) -> DataFrame:
+    """Florida's over-long records: line_no, source_file and field_count."""
+    own = records.where(_is("florida") & (F.col("extra_values") > 0))
+    return own.select(load_order().alias("line_no"), "source_file", (F.col("extra_values") + FIELD_COUNT).alias("field_count"))
+
+
 def _named_rows(records: DataFrame, dataset: str, columns: list[str], names: dict[str, str]) -> DataFrame:
     at = {column: i for i, column in enumerate(names.values())}
     value = lambda c: F.get("values", F.lit(at[c])) if c in at else F.lit(None).cast("string")
