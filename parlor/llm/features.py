@@ -82,18 +82,15 @@ def count_buckets(rows: DataFrame, buckets: Callable[[Texts], tuple[np.ndarray,
     return totals
 
 
-def sampled(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """About ``limit`` of the rows, or all if there are fewer: those whose key hashes lowest."""
-    share = min(1.0, limit / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
-
-
 def sampled_by_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """About ``limit`` of the rows of each label, or all if it has fewer: those whose key hashes lowest."""
+    """About ``limit`` of the rows of each label, or all if it has fewer: those whose key hashes lowest.
+
+    A new column, ``weight``, says how many rows of its label each one stands for.
+    """
     share = F.least(F.lit(1.0), F.lit(limit) / F.count(F.lit(1)))
     shares = rows.groupBy("label").agg(share.alias("_share"))  # one row a label
     lowest = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
-    return rows.join(F.broadcast(shares), "label").where(lowest).select(*rows.columns)
+    return rows.join(F.broadcast(shares), "label").where(lowest).select(*rows.columns, (1 / F.col("_share")).alias("weight"))
 
 
 ID_BITS = 1 << 25  # size of the map below: 4 MB, however many ids there are
@@ -117,10 +114,12 @@ def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int | None = None) -> DataFrame:
-    """Texts (label string, text) of the documents with a non-null value in ``labels[column]``, or of about ``limit``.
+    """Texts (label string, text) of the documents with a non-null value in ``labels[column]``.
 
-    A document labelled several times has its greatest label. Sampled labels are sent to
-    the documents, whose texts need no shuffle; ``limit`` bounds what is sent. Without a limit
+    A document labelled several times has its greatest label. With a ``limit``, about as many
+    of each label are taken, so that a rare one is not lost, and a column ``weight`` says how many
+    documents each stands for. Sampled labels are sent to the documents, whose texts need no
+    shuffle; ``limit`` bounds what is sent for each of a few labels. Without a limit
     labels and texts are joined by shuffles at every size, and only texts that are likely
     to have a label are moved.
     """
@@ -131,4 +130,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int |
         found = split_join(texts, known.hint("merge"), "doc_id").select("label", "text")
         # Counts are added up in each task, so fewer, longer tasks leave less to shuffle.
         return found.coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
-    return docs.select("doc_id", "text").join(F.broadcast(sampled(known, "doc_id", limit)), "doc_id").select("label", "text")
+    return docs.select("doc_id", "text").join(F.broadcast(sampled_by_label(known, "doc_id", limit)), "doc_id").select("label", "text", "weight")

@@ -26,7 +26,7 @@ from parlor.llm.features import LOWER, count_buckets, labelled_texts
 from parlor.llm.words import Texts, chunked, find_words, hash_words
 from parlor.session import materialize
 
-SAMPLE = 20_000  # labelled documents that the word scores and constants are fitted to
+SAMPLE = 20_000  # documents of each label that the word scores and constants are fitted to
 BUCKET_BITS = 18
 PRIOR_WORDS = 10_000  # weight of the prior, in words
 CAUTION = 1.5
@@ -122,8 +122,12 @@ def word_scores(toxic: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, float
 
 
 def fit(known: DataFrame) -> Model:
-    """Learn from texts (label string, text), label '1' for toxic; their number must be bounded."""
-    known = materialize(known)
+    """Learn from texts (label string, text), label '1' for toxic; their number must be bounded.
+
+    If one label was sampled more thinly than the other, a column ``weight`` says how many texts
+    each stands for, so that scores follow the true share of toxic texts.
+    """
+    known = materialize(known if "weight" in known.columns else known.withColumn("weight", F.lit(1.0)))
     counts = count_buckets(known, _distinct_buckets, 1 << BUCKET_BITS)
     nothing = np.zeros(1 << BUCKET_BITS)
     model = Model(*word_scores(counts.get("1", nothing), counts.get("0", nothing)))
@@ -132,10 +136,11 @@ def fit(known: DataFrame) -> Model:
         for part, texts in chunked(batches):
             found = [*model.segments(texts)]
             sums = pa.array([[s for *_, s in segments] for _, segments in found], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array([n for n, _ in found], pa.int64()), sums], ["label", "n", "sums"])
+            n = pa.array([n for n, _ in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("label"), part.column("weight"), n, sums], ["label", "weight", "n", "sums"])
 
     # A label, a number and a few sums for each document of the bounded sample.
-    rows = known.mapInArrow(best, "label string, n bigint, sums array<double>").collect()
+    rows = known.mapInArrow(best, "label string, weight double, n bigint, sums array<double>").collect()
     ordinary = [(r.n, max(r.sums, default=0.0)) for r in rows if r.label != "1" and r.n]
     if ordinary:
         model.rate = len(ordinary) / sum(n * np.exp(-model.decay * best) for n, best in ordinary)
@@ -143,16 +148,16 @@ def fit(known: DataFrame) -> Model:
     surprise = np.minimum(np.array([model.surprise(p) for p in judged]), 50)
     toxic = np.array([r.label == "1" for r in rows], dtype=float)
     if 0 < toxic.sum() < len(toxic):
-        model.base, model.slope = _logistic(surprise, toxic)
+        model.base, model.slope = _logistic(surprise, toxic, np.array([r.weight for r in rows]))
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope, not negative, of a logistic regression with a slight ridge, by Newton steps."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Intercept and slope, not negative, of a weighted logistic regression with a slight ridge, by Newton steps."""
     design, at = np.stack([np.ones_like(x), x / 10], axis=1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ at))
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + np.eye(2) * 0.01, design.T @ (y - p) - 0.01 * at)
+        step = np.linalg.solve((design * (weight * p * (1 - p))[:, None]).T @ design + np.eye(2) * 0.01, design.T @ (weight * (y - p)) - 0.01 * at)
         at = at + np.clip(step, -2, 2)
     return float(at[0]), max(0.0, float(at[1]) / 10)
 

@@ -164,6 +164,31 @@ def test_segments_match_all_splits():
         found = toxicity.best_segments(scores)
         assert sum(s for *_, s in found) == sum(s for *_, s in split(0, len(scores)))
         assert max((s for *_, s in found), default=0) == max((s for *_, s in split(0, len(scores))), default=0)
+        scores = rng.normal(-0.2, 1, len(scores))  # without ties, the positions are fixed too
+        assert [s[:2] for s in toxicity.best_segments(scores)] == [s[:2] for s in split(0, len(scores))]
+
+
+def test_rare_toxic_documents_are_learnt(spark, scratch, monkeypatch):
+    """Three in a thousand texts hold made-up insults; a sample over all labels alike would have next to none."""
+    monkeypatch.setattr(toxicity, "SAMPLE", 300)
+    rng = random.Random(5)
+    plain, rude = [f"word{i}" for i in range(200)], [f"insult{i}" for i in range(4)]
+    rows = []
+    for i in range(12_000):
+        words = rng.choices(plain, k=20)
+        if i % 300 == 0:
+            words[5:9] = rng.choices(rude, k=4)
+        rows.append((i, " ".join(words), int(i % 300 == 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    docs = table.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("y").alias("source"), F.length("text").alias("n_chars"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    known = toxicity.known_toxicity(spark, scratch).groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("total")).collect()
+    counts = {r.label: r for r in known}
+    assert counts["1"].n == counts["1"].total > 15 and counts["0"].n < 450
+    assert counts["0"].total == pytest.approx(8000, rel=0.2)
+    found = toxicity.document_toxicity(spark, scratch).where("predicted = 1").select("doc_id").collect()
+    assert {r.doc_id for r in found} == set(range(0, 12_000, 300))
 
 
 def test_toxic_documents_are_found(spark, data_root):
