@@ -1,10 +1,11 @@
 """Dense ids 0..n-1 per group without a single-partition window.
 
-Rows are spread over a fixed number of hash buckets derived from their own values,
+Rows are spread over a given number of hash buckets derived from their own values,
 so the assignment does not depend on how Spark partitions the data at run time and a
 retried task reproduces it. Row numbers are taken inside each (group, bucket); a
 running offset per bucket comes from a table of at most groups x buckets rows,
-which is broadcast because that bound is fixed by the bucket count, not the data.
+which is broadcast. A caller whose rows grow raises the number of buckets with them, at
+tens of thousands of rows a bucket, so that no task sorts many and the table stays small.
 """
 
 from __future__ import annotations

@@ -27,8 +27,9 @@ from parlor.session import materialize
 from parlor.sources.geocache import read_cache, read_replies, read_requests
 from parlor.sources.tables import spread, table_path
 
-# Hash buckets per state used to number pending keys without a global window.
-ID_BUCKETS = 64
+# Pending keys are numbered in hash buckets of about this many, and in no fewer buckets than the second number.
+KEYS_PER_BUCKET = 50_000
+LEAST_BUCKETS = 64
 
 
 def cache_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +135,9 @@ def number_requests(pending: DataFrame, chunk_size: int = profiles.BATCH_CHUNK_S
     The pending keys are materialized first: ids must stay fixed once requests are
     built from them, and numbering reads its input twice (rows and bucket sizes).
     """
-    numbered = dense_ids(materialize(pending), "state", ["address_clean", "city_clean", "zip_clean"], ID_BUCKETS, "request_id")
+    pending = materialize(pending)
+    buckets = max(LEAST_BUCKETS, pending.count() // KEYS_PER_BUCKET)
+    numbered = dense_ids(pending, "state", ["address_clean", "city_clean", "zip_clean"], buckets, "request_id")
     return numbered.withColumn("chunk_no", (F.floor(F.col("request_id") / chunk_size) + 1).cast("int"))
 
 

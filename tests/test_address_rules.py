@@ -85,3 +85,30 @@ def test_parse_labels(spark):
                                 "street_suffix": "ST", "post_directional": "SW", "unit_type": "APT", "unit_id": "4"}
     assert rows[1]["address_number"] is None and rows[1]["street_name"] == "MAIN ST"
     assert rows[2]["unit_type"] is None and rows[2]["unit_id"] == "#2" and rows[2]["street_name"] == "ELM"
+
+
+# Made-up addresses: number, directional, street name, suffix, directional, unit type, unit id.
+LABELLED = {
+    "1200 W OAK AVE": ("1200", "W", "OAK", "AVE", None, None, None),
+    "77 MARTIN LUTHER KING BLVD": ("77", None, "MARTIN LUTHER KING", "BLVD", None, None, None),
+    "4501 NW 7TH ST STE 210": ("4501", "NW", "7TH", "ST", None, "STE", "210"),
+    "9 ELM CT UNIT B": ("9", None, "ELM", "CT", None, "UNIT", "B"),
+    "310 PINE RD E": ("310", None, "PINE", "RD", "E", None, None),
+    "12B N LAKE DR #4": ("12B", "N", "LAKE", "DR", None, None, "#4"),
+    "500 BROADWAY": ("500", None, "BROADWAY", None, None, None, None),
+    "500 BROADWAY APT 3": ("500", None, "BROADWAY", None, None, "APT", "3"),
+    "8 AVE": ("8", None, "AVE", None, None, None, None),
+    "8 N": ("8", None, "N", None, None, None, None),
+    "100 S ST": ("100", "S", "ST", None, None, None, None),
+    "15  GRAND   PKWY": ("15", None, "GRAND", "PKWY", None, None, None),
+    "6 ST JOHNS LN": ("6", None, "ST JOHNS", "LN", None, None, None),
+    "22 CEDAR ST SUITE": ("22", None, "CEDAR", "ST", None, "SUITE", None),
+    "SUNSET MALL KIOSK 3": (None, None, "SUNSET MALL KIOSK 3", None, None, None, None),
+    "42": ("42", None, None, None, None, None, None),
+    "": (None,) * 7,
+}
+
+
+def test_parse_matches_labelled_list(spark):
+    found = _run(spark, list(LABELLED), parse_scrubbed)
+    assert {text: tuple(labels) for text, labels in zip(LABELLED, found)} == LABELLED

@@ -151,7 +151,7 @@ def test_batch_and_point_replies(spark):
     assert [(r["request_id"], r["lat"], r["lon"]) for r in points.collect()] == [(10, 25.5, -80.5)]
 
 
-def test_request_ids_chunks_and_route(spark):
+def test_request_ids_chunks_and_route(spark, monkeypatch):
     keys = spark.range(5001).select(
         F.concat(F.col("id").cast("string"), F.lit(" MAIN ST")).alias("address_clean"),
         F.lit("MIAMI").alias("city_clean"), F.lit("FL").alias("state"), F.lit("33101").alias("zip_clean"))
@@ -160,6 +160,8 @@ def test_request_ids_chunks_and_route(spark):
     assert ids == list(range(5001))
     chunks = {r["chunk_no"]: r["n"] for r in numbered.groupBy("chunk_no").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert chunks == {1: 5000, 2: 1}
+    monkeypatch.setattr(geocode, "KEYS_PER_BUCKET", 10)  # many keys are numbered in more buckets
+    assert sorted(r["request_id"] for r in geocode.number_requests(keys).collect()) == ids
     route = {r["state"]: r["route"] for r in geocode.route(keys.limit(3000), True).collect()}
     assert route == {"FL": "point", "TX": "none"}
     assert {r["route"] for r in geocode.route(keys.limit(3001), True).where("state = 'FL'").collect()} == {"batch"}
