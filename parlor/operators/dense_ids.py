@@ -10,16 +10,21 @@ tens of thousands of rows a bucket, so that no task sorts many and the table sta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def bucket_of(order: list[str], buckets: int) -> Column:
+    """The bucket a row is numbered in; ids follow the buckets, so rows with near ids share few of them."""
+    return F.pmod(F.xxhash64(*order), F.lit(buckets))
+
+
 def dense_ids(df: DataFrame, group: str, order: list[str], buckets: int, id_col: str = "id") -> DataFrame:
     """Add ``id_col``: 0..n-1 within each value of ``group``, each id once.
 
     ``order`` must identify a row within its group (ties are broken arbitrarily).
     """
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
+    bucketed = df.withColumn("_bucket", bucket_of(order, buckets))
     cell = Window.partitionBy(group, "_bucket")
     numbered = bucketed.withColumns(
         {"_rn": F.row_number().over(cell.orderBy(*order)) - 1, "_n": F.count(F.lit(1)).over(cell)}

@@ -30,6 +30,7 @@ from parlor.sources.tables import spread, table_path
 # Pending keys are numbered in hash buckets of about this many, and in no fewer buckets than the second number.
 KEYS_PER_BUCKET = 50_000
 LEAST_BUCKETS = 64
+NUMBERED_BY = ["address_clean", "city_clean", "zip_clean"]
 
 
 def cache_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +130,10 @@ def pending_geocode_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending_keys(_gold_keys(spark, tables_dir), cache_table(spark, tables_dir))
 
 
+def request_buckets(pending: DataFrame) -> int:
+    return max(LEAST_BUCKETS, pending.count() // KEYS_PER_BUCKET)
+
+
 def number_requests(pending: DataFrame, chunk_size: int = profiles.BATCH_CHUNK_SIZE) -> DataFrame:
     """Dense request ids 0..n-1 per state and consecutive chunks of ``chunk_size``.
 
@@ -136,8 +141,7 @@ def number_requests(pending: DataFrame, chunk_size: int = profiles.BATCH_CHUNK_S
     built from them, and numbering reads its input twice (rows and bucket sizes).
     """
     pending = materialize(pending)
-    buckets = max(LEAST_BUCKETS, pending.count() // KEYS_PER_BUCKET)
-    numbered = dense_ids(pending, "state", ["address_clean", "city_clean", "zip_clean"], buckets, "request_id")
+    numbered = dense_ids(pending, "state", NUMBERED_BY, request_buckets(pending), "request_id")
     return numbered.withColumn("chunk_no", (F.floor(F.col("request_id") / chunk_size) + 1).cast("int"))
 
 
@@ -218,7 +222,11 @@ def point_reply_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hits_with_keys(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Every hit with its request's provider and key; one row per matched request."""
-    hits = batch_reply_hits(replies).unionByName(point_reply_hits(replies))
+    return key_hits(requests, batch_reply_hits(replies).unionByName(point_reply_hits(replies)))
+
+
+def key_hits(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """The least hit of each request, with the request's provider and key."""
     best = hits.groupBy("request_id").agg(F.min(F.struct("lat", "lon")).alias("_h"))
     return requests.select("request_id", "provider", *KEY).join(best, "request_id", "inner").select(
         "request_id", "provider", *KEY, "_h.lat", "_h.lon"

@@ -11,8 +11,9 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parlor.sources.tables import read_optional
+from parlor.sources.tables import read_if_present, read_optional
 
 
 class Store:
@@ -23,10 +24,10 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Overwrite a table and return it read back from storage."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+    def replace(self, df: DataFrame, name: str, parts: list[str] | None = None) -> DataFrame:
+        """Overwrite a table, in a folder for each value of ``parts`` if given, and return it read back from storage."""
+        df.write.mode("overwrite").partitionBy(*parts or []).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         if schema is None:
@@ -48,11 +49,12 @@ class Store:
 
     def mark_done(self, step: str, report: dict) -> None:
         payload = json.dumps(report, sort_keys=True, default=str)
-        marker = self.spark.createDataFrame([(step, payload)], "step string, report string").coalesce(1)
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(step).alias("step"), F.lit(payload).alias("report"))
         marker.write.mode("overwrite").parquet(self.path(f"_steps/{step}"))
 
     def done(self, step: str) -> dict | None:
-        rows = read_optional(self.spark, self.path(f"_steps/{step}"), "step string, report string").collect()
+        marker = read_if_present(self.spark, self.path(f"_steps/{step}"), "step string, report string")
+        rows = marker.collect() if marker is not None else []
         return json.loads(rows[0]["report"]) if rows else None
 
     def step(self, name: str, body: Callable[[], dict]) -> dict:

@@ -28,14 +28,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if current < target else df
 
 
-def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table, or an empty table of ``schema`` when the path is absent.
-
-    Only absence counts as empty: a table that exists but cannot be read raises.
-    """
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Read a Parquet table; None when the path is absent. A table that exists but cannot be read raises."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in (err.getCondition() or "") or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
+
+
+def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table, or an empty table of ``schema`` when the path is absent.
+
+    Only absence counts as empty: a table that exists but cannot be read raises.
+    """
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found

@@ -69,6 +69,25 @@ def test_stopped_run_asks_for_the_rest(spark, scratch, monkeypatch):
     assert sorted(failed) == [0, 0, 0, 5]
 
 
+def test_groups_sent_side_by_side_read_their_own_requests(spark, scratch, monkeypatch):
+    monkeypatch.setattr("parlor.profiles.BATCH_CHUNK_SIZE", 5)
+    store, read = Store(spark, scratch), []
+
+    class Noting(Services):
+        def send_batches(self, payloads, run):
+            read.append(set(payloads.inputFiles()))
+            return super().send_batches(payloads, run)
+
+    known = lambda: spark.createDataFrame([], REQUEST_SCHEMA)
+    run = Asking(store, Noting(_batch, chunks_per_write=2, groups_at_once=3), "day-1", known, f"{scratch}/cache")
+    run.ask(_pending(spark, 33))
+    assert len(read) == 4 and sum(map(len, read)) == len(set.union(*read))
+    answers = run.answers().collect()
+    assert len({r.request_id for r in answers}) == len(answers) == 33
+    assert all(r.lat == int(r.address_clean.split()[0]) + 0.5 for r in answers if r.found)
+    assert read_cache(spark, f"{scratch}/cache").count() == sum(r.found for r in answers) >= 28
+
+
 def test_replies_wait_for_their_requests(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     requests = spark.read.parquet(f"{tables}/geocode_requests.parquet")
